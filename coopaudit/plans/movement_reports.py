@@ -265,16 +265,20 @@ def busiest_accounts(t: Tables, k: int = 20) -> DataFrame:
 DISTINCT_DEPOSITORS_APPROX = "branch_id bigint, month date, approx_members bigint, deposits bigint"
 
 
-def distinct_depositors_approx(t: Tables, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct depositors per branch and month (HyperLogLog++), with the exact
-    number of deposits."""
+def distinct_depositors_approx(t: Tables, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct depositors per branch and month, with the exact number of deposits.
+
+    The estimate is a DataSketches HLL sketch (2^``lg_config_k`` buckets, about 0.8%
+    standard error at the default): it merges map-side, keeps memory per group fixed
+    however many depositors a branch has, and counts small groups exactly.
+    """
     rows = (
         t.movements.where(F.col("movement_type") == "C")
         .select("movement_id", "account_id", "branch_id", "movement_date")
         .join(t.deposit_accounts.select("account_id", "member_id"), "account_id")
         .groupBy("branch_id", month_start(F.col("movement_date")).alias("month"))
         .agg(
-            F.approx_count_distinct("member_id", relative_error).alias("approx_members"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).alias("approx_members"),
             F.count_distinct("movement_id").alias("deposits"),
         )
     )
