@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 def one_copy(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Keep one row per key, for tables whose rows sharing the key are exact copies.
 
-    Apply it after filters and projections: with exact copies the filter result is the
-    same for every copy, and a narrower, smaller input makes a cheaper shuffle.
+    Because the copies are equal in every column, de-duplicating whole rows keeps exactly
+    one row per key. Whole-row ``distinct`` runs as a hash aggregation with a map-side
+    partial step; a key-only ``dropDuplicates`` would instead sort every row, since
+    Spark's hash aggregation cannot buffer the ``first`` value of a text column.
+    Apply it after filters and projections: every copy passes or fails a filter alike,
+    and fewer, narrower rows make a cheaper shuffle. ``key`` documents the identity.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct()
 
 
 def latest_version(

@@ -87,7 +87,7 @@ def member_movements(t: Tables, start: dt.date = config.REVIEW_START, end: dt.da
         .where(member_channel_filter())
         .select("movement_id", "movement_date", "account_id", "branch_id", "channel", "document_type",
                 "voucher", "movement_type", "amount")
-        .dropDuplicates(["movement_id"])
+        .distinct()
     )
     accounts = t.deposit_accounts.select(
         "account_id", "account_number", "product_id", "member_id", F.col("branch_id").alias("account_branch_id")
@@ -297,6 +297,6 @@ def borrower_savings(t: Tables, as_of: dt.date = config.REVIEW_END) -> DataFrame
         loan_arrears_rows(t, as_of)
         .select("member_id", "identification", "branch_code", "savings_account_id", "savings_account_number",
                 F.col("savings_balance").alias("current_balance"), F.col("savings_tax_exempt").alias("tax_exempt"))
-        .dropDuplicates(["member_id", "savings_account_id", "branch_code"])
+        .distinct()
     )
     return conform(rows, BORROWER_SAVINGS).orderBy("identification")
