@@ -1,11 +1,12 @@
 """Connected components of an edge list, as iterated DataFrame joins.
 
-Each node starts labelled with itself and repeatedly takes the smallest label among
-itself and its neighbours, followed by one pointer-jumping step (a node adopts its
-label's label), which roughly halves the remaining distance per round. Every round is
-cut from the previous one with ``checkpoint`` so the plan stays small and a lost
-executor recomputes at most one round. Only the number of changed labels reaches the
-driver.
+Every node starts labelled with itself. Each round, a node takes the smallest label among
+itself and its neighbours; every label in use (the root of a tree of nodes) then adopts
+the smallest label that any node carrying it saw, which merges whole trees at once; and
+one pointer-jumping step lets a node adopt its label's label. Rounds needed grow with the
+logarithm of the component size rather than with its diameter. Each round is written
+with ``checkpoint`` so the plan stays small and a lost executor recomputes at most one
+round. Only whether any label changed reaches the driver.
 """
 
 from __future__ import annotations
@@ -39,22 +40,24 @@ def connected_components(
     labels = labels.checkpoint()
 
     for _ in range(max_rounds):
+        # Each node takes the smallest label among itself and its neighbours ...
         offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        # Pointer jumping: adopt the label of the node named by the current label.
-        parents = best.select(F.col("node").alias("parent"), F.col("label").alias("parent_label"))
+        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("best"))
+        # ... every current label (a tree root) adopts the smallest label any of its nodes saw ...
+        with_old = best.join(labels, "node")
+        root_best = with_old.groupBy(F.col("label.v").alias("root")).agg(F.min("best").alias("root_best"))
+        hooked = with_old.join(root_best, F.col("label.v") == F.col("root"), "left").select(
+            "node", F.least(F.col("best"), F.coalesce(F.col("root_best"), F.col("best"))).alias("label")
+        )
+        # ... and one pointer jump: adopt the label of the node named by the label.
+        parents = hooked.select(F.col("node").alias("parent"), F.col("label").alias("parent_label"))
         jumped = (
-            best.join(parents, F.col("label.v") == F.col("parent"), "left")
+            hooked.join(parents, F.col("label.v") == F.col("parent"), "left")
             .select("node", F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"))
             .checkpoint()
         )
         previous = labels.select("node", F.col("label").alias("previous_label"))
-        changed = (
-            jumped.join(previous, "node")
-            .where(F.col("label") != F.col("previous_label"))
-            .limit(1)
-            .count()
-        )
+        changed = jumped.join(previous, "node").where(F.col("label") != F.col("previous_label")).limit(1).count()
         labels = jumped
         if changed == 0:
             break

@@ -158,13 +158,16 @@ MOVEMENT_EXCEPTIONS = (
 )
 
 
+def stack_movement_reviews(deposits: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Stack deposit-review rows and early-cancellation rows, aligned by column name."""
+    deposits = deposits.withColumn("review", F.lit("deposit"))
+    cancellations = cancellations.drop("start_date", "maturity_date", "account_number").withColumn(
+        "review", F.lit("early_cancellation")
+    )
+    return conform(deposits.unionByName(cancellations, allowMissingColumns=True), MOVEMENT_EXCEPTIONS)
+
+
 def movement_exceptions(t: Tables) -> DataFrame:
     """The deposit review followed by the early-cancellation review, aligned by column name.
     A movement found by both appears once per review."""
-    deposits = unexplained_deposits_by_dates(t).withColumn("review", F.lit("deposit"))
-    cancellations = (
-        early_cancellations(t)
-        .drop("start_date", "maturity_date", "account_number")
-        .withColumn("review", F.lit("early_cancellation"))
-    )
-    return conform(deposits.unionByName(cancellations, allowMissingColumns=True), MOVEMENT_EXCEPTIONS)
+    return stack_movement_reviews(unexplained_deposits_by_dates(t), early_cancellations(t))

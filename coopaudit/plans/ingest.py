@@ -24,6 +24,16 @@ MOVEMENT_TABLE = (
 )
 
 
+def by_date_ranges(df: DataFrame, date_col: str, key: str) -> DataFrame:
+    """Range-partition rows on (date, key) before a write partitioned by date.
+
+    Each task then holds a contiguous run of dates, so a date folder gets one or two
+    files instead of one per task; a date with very many rows still spreads over several
+    tasks because the key breaks it into ranges.
+    """
+    return df.repartitionByRange(F.col(date_col), F.col(key))
+
+
 def movement_problems():
     """Validation of an export row: the reason it is bad, or NULL for a good row."""
     return (
@@ -57,13 +67,14 @@ def ingest_movement_export(
     )
     try:
         (
-            checked.where(F.col("reason").isNotNull())
+            by_date_ranges(checked.where(F.col("reason").isNotNull()), "movement_date", "movement_id")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("movement_date").parquet(quarantine_path)
         )
         good = one_copy(checked.where(F.col("reason").isNull()).drop("reason"), "movement_id")
         (
-            good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            by_date_ranges(good, "movement_date", "movement_id")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("movement_date").parquet(table_path)
         )
     finally:
