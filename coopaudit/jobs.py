@@ -174,6 +174,10 @@ def plan_payment_status(spark: SparkSession, root: str) -> DataFrame:
     return card_reports.plan_payment_status(tables(spark, root))
 
 
+def plan_arrears_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return card_reports.plan_arrears_amounts(tables(spark, root))
+
+
 def card_fee_batch(spark: SparkSession, root: str) -> DataFrame:
     return card_reports.card_fee_batch(tables(spark, root))
 
