@@ -10,6 +10,7 @@ work of one task.
 
 from __future__ import annotations
 
+import html
 import io
 import posixpath
 import re
@@ -29,19 +30,37 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 ROW_SCHEMA = "file_name string, row_number int, cells map<string,string>"
 
 
-def _column_index(ref: str) -> int:
-    """Zero-based column of a cell reference such as ``AB12``."""
-    letters = re.match(r"[A-Z]+", ref).group(0)
+# Sheet XML is scanned with compiled regular expressions (run in C) rather than built into
+# an element tree; element names may carry a namespace prefix.
+_P = rb"(?:[A-Za-z_][\w.-]*:)?"
+_ROW = re.compile(rb"<" + _P + rb"row\b([^>]*?)(?:/>|>(.*?)</" + _P + rb"row>)", re.S)
+_CELL = re.compile(rb"<" + _P + rb"c\b([^>]*?)(?:/>|>(.*?)</" + _P + rb"c>)", re.S)
+_REF = re.compile(rb'\br="([A-Z]+)\d*"')
+_ROW_NUMBER = re.compile(rb'\br="(\d+)"')
+_TYPE = re.compile(rb'\bt="(\w+)"')
+_VALUE = re.compile(rb"<" + _P + rb"v>(.*?)</" + _P + rb"v>", re.S)
+_TEXT = re.compile(rb"<" + _P + rb"t(?:\s[^>]*)?>(.*?)</" + _P + rb"t>", re.S)
+_PHONETIC = re.compile(rb"<" + _P + rb"rPh\b.*?</" + _P + rb"rPh>", re.S)
+_SHARED_ITEM = re.compile(rb"<" + _P + rb"si\b[^>]*?(?:/>|>(.*?)</" + _P + rb"si>)", re.S)
+
+
+def _decode(raw: bytes) -> str:
+    return html.unescape(raw.decode("utf-8"))
+
+
+def _inline_text(raw: bytes | None) -> str:
+    if not raw:
+        return ""
+    return "".join(_decode(t) for t in _TEXT.findall(_PHONETIC.sub(b"", raw)))
+
+
+def _letters_index(letters: bytes) -> int:
     index = 0
     for ch in letters:
-        index = index * 26 + (ord(ch) - 64)
+        index = index * 26 + (ch - 64)
     return index - 1
 
 
-def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
-
-
 def _first_sheet_path(book: zipfile.ZipFile) -> str:
     workbook = ET.fromstring(book.read("xl/workbook.xml"))
     first = workbook.find(f"{_MAIN}sheets/{_MAIN}sheet")
@@ -60,28 +79,32 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in book.namelist():
-            shared = [_text(si) for si in ET.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
-        with book.open(_first_sheet_path(book)) as sheet:
-            for _, node in ET.iterparse(sheet):
-                if node.tag != f"{_MAIN}row":
-                    continue
-                cells: list[str | None] = []
-                for cell in node.iter(f"{_MAIN}c"):
-                    col = _column_index(cell.get("r")) if cell.get("r") else len(cells)
-                    kind = cell.get("t", "n")
-                    value = cell.find(f"{_MAIN}v")
-                    if kind == "s" and value is not None:
-                        text = shared[int(value.text)]
-                    elif kind == "inlineStr":
-                        text = _text(cell)
-                    elif value is not None:
-                        text = value.text
-                    else:
-                        text = None
-                    cells.extend([None] * (col - len(cells) + 1))
-                    cells[col] = text
-                yield int(node.get("r")), cells
-                node.clear()
+            shared = [_inline_text(item) for item in _SHARED_ITEM.findall(book.read("xl/sharedStrings.xml"))]
+        sheet = book.read(_first_sheet_path(book))
+    next_row = 1
+    for attrs, body in _ROW.findall(sheet):
+        number_match = _ROW_NUMBER.search(attrs)
+        number = int(number_match.group(1)) if number_match else next_row
+        next_row = number + 1
+        cells: list[str | None] = []
+        for cell_attrs, cell_body in _CELL.findall(body or b""):
+            ref = _REF.search(cell_attrs)
+            col = _letters_index(ref.group(1)) if ref else len(cells)
+            kind_match = _TYPE.search(cell_attrs)
+            kind = kind_match.group(1) if kind_match else b"n"
+            value = _VALUE.search(cell_body) if cell_body else None
+            if kind == b"s" and value is not None:
+                text = shared[int(value.group(1))]
+            elif kind == b"inlineStr":
+                text = _inline_text(cell_body)
+            elif value is not None:
+                text = _decode(value.group(1))
+            else:
+                text = None
+            if col >= len(cells):
+                cells.extend([None] * (col - len(cells) + 1))
+            cells[col] = text
+        yield number, cells
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
