@@ -57,6 +57,13 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns_of(spec)])
 
 
+def collapse_copies(t: Tables, table: str, df: DataFrame, key: str | list[str]) -> DataFrame:
+    """Collapse repeated copies of ``table``'s rows in ``df`` (derived from that table by
+    filters, projections and joins that keep one row per input row), unless the catalog
+    declares the table free of repeats."""
+    return df if t.is_unique(table) else one_copy(df, key)
+
+
 def movements_once(t: Tables, *conds: Column, cols: Iterable[str] | None = None) -> DataFrame:
     """Movements matching ``conds`` with repeated copies of a movement_id collapsed.
 
@@ -68,12 +75,12 @@ def movements_once(t: Tables, *conds: Column, cols: Iterable[str] | None = None)
         mv = mv.where(c)
     if cols is not None:
         mv = mv.select(*cols)
-    return one_copy(mv, "movement_id")
+    return collapse_copies(t, "movements", mv, "movement_id")
 
 
 def ledger_once(t: Tables) -> DataFrame:
     """Ledger lines with repeated copies of a line_id collapsed, plus the normalized ID."""
-    return one_copy(t.ledger_lines, "line_id").withColumn("norm_id", normalize_id("identification"))
+    return collapse_copies(t, "ledger_lines", t.ledger_lines, "line_id").withColumn("norm_id", normalize_id("identification"))
 
 
 def product_ids(t: Tables, cond: Column) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coopaudit import config
 from coopaudit.functions import as_date, render_message
-from coopaudit.operators import holds, one_copy
-from coopaudit.plans.common import conform
+from coopaudit.operators import holds
+from coopaudit.plans.common import collapse_copies, conform
 from coopaudit.sources import Tables
 
 UNEXPLAINED_DEPOSITS = (
@@ -38,7 +38,9 @@ def unexplained_deposits(
     ordinary = t.products.where(F.col("product_name") == config.ORDINARY_CONTRIBUTIONS).select("product_id")
     accounts = t.deposit_accounts.join(ordinary, "product_id", "left_semi").select("account_id", "account_number", "member_id")
     window = F.col("movement_date").between(as_date(start), as_date(end))
-    candidates = one_copy(
+    candidates = collapse_copies(
+        t,
+        "movements",
         t.movements.where(
             window
             & F.col("channel").isNotNull()
@@ -84,7 +86,9 @@ def unexplained_deposits_by_dates(
     ).select("product_id", "product_name")
     accounts = t.deposit_accounts.join(products, "product_id").select("account_id", "member_id", "product_name")
     lo, hi = (F.lit(v).cast("decimal(18,2)") for v in band)
-    candidates = one_copy(
+    candidates = collapse_copies(
+        t,
+        "movements",
         t.movements.where(
             ~F.col("channel").eqNullSafe(config.CAPITALIZATION_CHANNEL)
             & (F.col("amount") > F.lit(min_amount).cast("decimal(18,2)"))
@@ -127,7 +131,9 @@ def early_cancellations(t: Tables, grace_days: int = 0) -> DataFrame:
         "account_id", "account_number", "member_id", "product_id", "start_date", "maturity_date"
     )
     # Join to the term accounts before collapsing copies: only their movements reach the shuffle.
-    rows = one_copy(
+    rows = collapse_copies(
+        t,
+        "movements",
         t.movements.select("movement_id", "account_id", "movement_date", "amount", "opening_balance", "closing_balance")
         .join(accounts, "account_id"),
         "movement_id",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from coopaudit import config
 from coopaudit.functions import as_date, month_start, recorded_day
-from coopaudit.operators import one_copy, previous_in_key, sequence_number
-from coopaudit.plans.common import accounts_of_products, conform, movements_once
+from coopaudit.operators import previous_in_key, sequence_number
+from coopaudit.plans.common import accounts_of_products, collapse_copies, conform, movements_once
 from coopaudit.sources import Tables
 
 REVIEW_WINDOW_BOUNDS = (
@@ -189,7 +189,9 @@ def contribution_deposits(t: Tables) -> DataFrame:
     accounts = accounts_of_products(t, F.col("classification") == config.CONTRIBUTIONS_CLASS).select(
         "account_id", "member_id", "product_id", F.col("branch_id").alias("account_branch_id")
     )
-    return one_copy(
+    return collapse_copies(
+        t,
+        "movements",
         t.movements.where(
             (F.col("movement_type") == "C") & ~F.col("channel").eqNullSafe(config.CAPITALIZATION_CHANNEL)
         )
@@ -291,7 +293,9 @@ DEPOSIT_AMOUNT_QUANTILES = "product_name string, deposits bigint, p50 decimal(18
 def deposit_amount_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of deposit amounts per product
     (mergeable quantile summaries, relative rank error 1/``accuracy``)."""
-    deposits = one_copy(
+    deposits = collapse_copies(
+        t,
+        "movements",
         t.movements.where(F.col("movement_type") == "C")
         .select("movement_id", "account_id", "amount")
         .join(t.deposit_accounts.select("account_id", "product_id"), "account_id"),

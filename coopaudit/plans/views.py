@@ -19,7 +19,7 @@ from coopaudit.functions import (
     loan_type_label,
 )
 from coopaudit.operators import latest_version
-from coopaudit.plans.common import accounts_of_products, conform, contribution_accounts
+from coopaudit.plans.common import accounts_of_products, collapse_copies, conform, contribution_accounts
 from coopaudit.sources import Tables
 
 CONTRIBUTION_BALANCES = "member_id bigint, identification string, entry_date date, balance decimal(18,2)"
@@ -82,12 +82,14 @@ def member_channel_filter():
 def member_movements(t: Tables, start: dt.date = config.REVIEW_START, end: dt.date = config.REVIEW_END) -> DataFrame:
     """Movements in ``[start, end]`` through member-facing channels, with account, product,
     member and the three branches involved (where posted, the account's, the member's)."""
-    mv = (
+    mv = collapse_copies(
+        t,
+        "movements",
         t.movements.where(F.col("movement_date").between(as_date(start), as_date(end)))
         .where(member_channel_filter())
         .select("movement_id", "movement_date", "account_id", "branch_id", "channel", "document_type",
-                "voucher", "movement_type", "amount")
-        .distinct()
+                "voucher", "movement_type", "amount"),
+        "movement_id",
     )
     accounts = t.deposit_accounts.select(
         "account_id", "account_number", "product_id", "member_id", F.col("branch_id").alias("account_branch_id")

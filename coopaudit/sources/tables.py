@@ -7,7 +7,7 @@ Parquet files, JDBC extracts or in-memory frames built by tests.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,18 +15,37 @@ from coopaudit.sources.schemas import TABLE_SCHEMAS
 
 
 class Tables:
-    """Named DataFrames, read on first use and reused afterwards."""
+    """Named DataFrames, read on first use and reused afterwards.
 
-    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame]):
+    ``unique`` names tables known to hold each key once (for example the clean movement
+    table written by the movement load). Reports skip collapsing repeated copies of those
+    tables, which saves a shuffle of the largest table per report.
+    """
+
+    def __init__(self, spark: SparkSession, loader: Callable[[str], DataFrame], unique: Iterable[str] = ()):
         self.spark = spark
         self._loader = loader
         self._frames: dict[str, DataFrame] = {}
+        self.unique = frozenset(unique)
 
     @classmethod
-    def parquet(cls, spark: SparkSession, root: str) -> "Tables":
-        """Tables stored as ``<root>/<name>.parquet`` (a file or a folder of files)."""
+    def parquet(
+        cls,
+        spark: SparkSession,
+        root: str,
+        paths: Mapping[str, str] | None = None,
+        unique: Iterable[str] = (),
+    ) -> "Tables":
+        """Tables stored as ``<root>/<name>.parquet`` (a file or a folder of files);
+        ``paths`` points single tables elsewhere, such as a cleaned, date-partitioned
+        movement table (whose date filters then prune whole partitions)."""
         root = root.rstrip("/")
-        return cls(spark, lambda name: spark.read.parquet(f"{root}/{name}.parquet"))
+        paths = dict(paths or {})
+        return cls(spark, lambda name: spark.read.parquet(paths.get(name, f"{root}/{name}.parquet")), unique)
+
+    def is_unique(self, name: str) -> bool:
+        """Whether table ``name`` holds each key once, so repeated copies need no collapsing."""
+        return name in self.unique
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "Tables":
@@ -50,7 +69,7 @@ class Tables:
 
     def with_table(self, name: str, frame: DataFrame) -> "Tables":
         """A copy of this catalog with ``name`` replaced by ``frame``."""
-        copy = Tables(self.spark, self._loader)
+        copy = Tables(self.spark, self._loader, self.unique)
         copy._frames = {**self._frames, name: frame}
         return copy
 

@@ -62,3 +62,23 @@ def test_position_merge_is_order_free_and_keeps_newest(spark, tmp_path):
     current = {(r.loan_id, str(r.position_date)): (r.days_overdue, r.versions) for r in again.collect()}
     assert current == {(1, "2024-07-31"): (9, 2), (2, "2024-07-31"): (0, 1), (1, "2024-08-31"): (40, 1)}
     assert spark.read.schema(LOAN_POSITIONS).parquet(newest_first).where(F.col("loan_id") == 1).count() == 3
+
+
+def test_reports_over_the_clean_movement_table_skip_collapsing(spark, tmp_path):
+    from coopaudit.plans import deposit_reviews, movement_reports
+    from coopaudit.sources import Tables
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/odd"
+    raw = Tables.parquet(spark, root)
+    table = str(tmp_path / "movements")
+    # The same rows with copies collapsed once, stored by date as the movement load stores them.
+    raw.movements.distinct().write.partitionBy("movement_date").parquet(table)
+    clean = Tables.parquet(spark, root, paths={"movements": table}, unique={"movements"})
+    for report in (deposit_reviews.unexplained_deposits, movement_reports.daily_movement_calendar,
+                   movement_reports.monthly_deposit_totals):
+        assert sorted(report(clean).collect()) == sorted(report(raw).collect())
+    plan = deposit_reviews.unexplained_deposits(clean)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and "SortAggregate" not in plan
+    pruned = deposit_reviews.unexplained_deposits(clean)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(movement_date" in pruned
