@@ -5,8 +5,6 @@ All members, IDs and amounts below are made up for the tests.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from coopaudit.plans import card_reports, deposit_reviews, member_reports, onboarding_reviews
 from tests.rows import BRANCHES, PRODUCTS, D, catalog, day, ts
 
@@ -241,4 +239,3 @@ def test_admission_ledger_findings_are_independent(spark):
     assert rows == {(1, 1): (True, False), (1, 2): (False, True), (1, 3): (False, False), (2, None): (False, False)}
     below = {r.member_id: r.below_minimum for r in onboarding_reviews.minimum_contribution_check(t).collect()}
     assert below == {1: False, 2: True}
-    assert Decimal("54512") > Decimal("10000")
