@@ -261,7 +261,7 @@ def busiest_accounts(t: Tables, k: int = 20) -> DataFrame:
         "movement_count",
         (F.col("movement_count").cast("double") / total.cast("double")).alias("share"),
     )
-    return conform(rows, BUSIEST_ACCOUNTS)
+    return conform(rows, BUSIEST_ACCOUNTS).orderBy("position")
 
 
 DISTINCT_DEPOSITORS_APPROX = "branch_id bigint, month date, approx_members bigint, deposits bigint"

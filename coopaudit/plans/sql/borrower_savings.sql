@@ -14,4 +14,4 @@ JOIN savings s ON s.member_id = l.member_id
 LEFT JOIN branches b ON b.branch_id = l.branch_id
 LEFT JOIN members m ON m.member_id = l.member_id
 WHERE l.status = '0'
-ORDER BY m.identification
+ORDER BY identification NULLS FIRST, savings_account_number, branch_code NULLS FIRST

@@ -23,4 +23,4 @@ LEFT JOIN branches b ON b.branch_id = l.branch_id
 LEFT JOIN members m ON m.member_id = l.member_id
 LEFT JOIN mobiles mo ON mo.member_id = l.member_id
 WHERE l.status = '0'
-ORDER BY m.identification
+ORDER BY m.identification NULLS FIRST, l.loan_number, s.account_number

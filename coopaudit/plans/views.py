@@ -284,7 +284,9 @@ def loan_arrears_rows(t: Tables, as_of: dt.date) -> DataFrame:
 def loan_arrears(t: Tables, as_of: dt.date = config.REVIEW_END) -> DataFrame:
     """Active loans with their arrears position at ``as_of``, branch, main mobile and each
     savings account of the borrower, ordered by identification."""
-    return conform(loan_arrears_rows(t, as_of), LOAN_ARREARS).orderBy("identification")
+    return conform(loan_arrears_rows(t, as_of), LOAN_ARREARS).orderBy(
+        F.col("identification").asc_nulls_first(), "loan_number", "savings_account_number"
+    )
 
 
 BORROWER_SAVINGS = (
@@ -301,4 +303,6 @@ def borrower_savings(t: Tables, as_of: dt.date = config.REVIEW_END) -> DataFrame
                 F.col("savings_balance").alias("current_balance"), F.col("savings_tax_exempt").alias("tax_exempt"))
         .distinct()
     )
-    return conform(rows, BORROWER_SAVINGS).orderBy("identification")
+    return conform(rows, BORROWER_SAVINGS).orderBy(
+        F.col("identification").asc_nulls_first(), "savings_account_number", F.col("branch_code").asc_nulls_first()
+    )

@@ -23,3 +23,11 @@ def test_report_matches_reference_sql(spark, name, scale):
     assert report.columns == sql.columns, f"columns differ: {report.columns} vs {sql.columns}"
     problems = rows_differ(report.collect(), sql.fetchall(), report.columns)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ["loan_arrears", "borrower_savings", "busiest_accounts"])
+def test_ordered_reports_keep_the_reference_order(spark, name):
+    root = f"{data_root()}/odd"
+    report = getattr(jobs, name)(spark, root).collect()
+    sql = duckdb_over(root).sql(reference_sql(name)).fetchall()
+    assert [tuple(r) for r in report] == [tuple(r) for r in sql]
