@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopaudit import config
-from coopaudit.functions import as_date, month_start, normalize_id, render_message, split_items, non_empty_items
+from coopaudit.functions import as_date, month_start, non_empty_items, normalize_id, render_message, split_items
 from coopaudit.operators import first_failed, holds
 from coopaudit.plans.common import accounts_of_products, conform, ledger_once, ordinary_holders
 from coopaudit.plans.views import contribution_balance_detail
@@ -32,7 +32,7 @@ ONBOARDING_MESSAGES = {
 }
 
 
-def vat_band(fee: "F.Column", vat: "F.Column"):
+def vat_band(fee: Column, vat: Column) -> Column:
     """VAT within the tolerance band around 19% of the fee: ``[0.19·fee − 20, 0.19·fee + 20)``."""
     expected = fee * F.lit(config.VAT_RATE).cast("decimal(3,2)")
     tol = F.lit(config.VAT_TOLERANCE)

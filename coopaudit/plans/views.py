@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopaudit import config
@@ -67,7 +67,7 @@ MEMBER_MOVEMENTS = (
 )
 
 
-def member_channel_filter():
+def member_channel_filter() -> Column:
     """Member-facing channels, plus internal transfers of a known, non-excluded document type.
     Channel and document type are compared without case."""
     channel = F.lower(F.col("channel"))

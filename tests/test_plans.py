@@ -41,3 +41,18 @@ def test_movement_scan_reads_only_needed_columns(spark):
     scan = next(line for line in plan.splitlines() if "FileScan" in line and "movement" in line)
     read_schema = scan.split("ReadSchema:")[1]
     assert "description" not in read_schema and "voucher" not in read_schema
+
+
+def test_per_account_ordering_is_split_by_day(spark):
+    plan = physical_plan(jobs.account_balance_continuity(spark, f"{data_root()}/sf0.001"))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows, plan
+    # The row-level window is partitioned by account and day; only the per-day summary is
+    # partitioned by account alone.
+    assert any("row_number()" in w and "account_id" in w and "movement_date" in w.split("],")[-2] for w in windows)
+
+
+def test_gap_free_numbering_uses_range_partitions_not_a_single_task(spark):
+    plan = physical_plan(jobs.movement_sequence_numbers(spark, f"{data_root()}/sf0.001"))
+    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    assert "row_number()" not in plan
