@@ -81,3 +81,24 @@ def test_review_bundle_writes_every_review_and_status(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "2024-12-31" / "early_cancellations" / "rows"))
     assert written.count() == 0 and "maturity_date" in written.columns
     assert spark.read.parquet(str(tmp_path / "2024-12-31" / "review_status" / "rows")).count() == 6
+
+
+def test_parameterized_query_binds_dates(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from coopaudit.sources.database import parameterized_query
+    from tests.conftest import data_root
+
+    movements = spark.read.parquet(f"{data_root()}/sf0.001/movements.parquet")
+    movements.createOrReplaceTempView("movements_window_test")
+    start, end = dt.date(2024, 10, 1), dt.date(2024, 12, 31)
+    bound = parameterized_query(
+        spark, "SELECT movement_id FROM movements_window_test WHERE movement_date BETWEEN :start AND :end",
+        start=start, end=end,
+    )
+    expected = movements.where(F.col("movement_date").between(start, end)).select("movement_id")
+    assert sorted(bound.collect()) == sorted(expected.collect())
+    # A value that would break a pasted-in string stays a plain value when bound.
+    assert parameterized_query(spark, "SELECT :v AS v", v="x' OR '1'='1").first().v == "x' OR '1'='1"
