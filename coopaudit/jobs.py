@@ -46,6 +46,10 @@ def unexplained_deposits(spark: SparkSession, root: str) -> DataFrame:
     return deposit_reviews.unexplained_deposits(tables(spark, root))
 
 
+def deposit_disbursement_matches(spark: SparkSession, root: str) -> DataFrame:
+    return deposit_reviews.deposit_disbursement_matches(tables(spark, root))
+
+
 def unexplained_deposits_by_dates(spark: SparkSession, root: str) -> DataFrame:
     return deposit_reviews.unexplained_deposits_by_dates(tables(spark, root))
 

@@ -177,3 +177,48 @@ def movement_exceptions(t: Tables) -> DataFrame:
     """The deposit review followed by the early-cancellation review, aligned by column name.
     A movement found by both appears once per review."""
     return stack_movement_reviews(unexplained_deposits_by_dates(t), early_cancellations(t))
+
+
+DEPOSIT_DISBURSEMENT_MATCHES = (
+    "movement_id bigint, account_number string, member_id bigint, movement_date date, amount decimal(18,2), "
+    "loan_id bigint, loan_number bigint, disbursement_date date, amount_financed decimal(18,2), "
+    "days_from_disbursement int, same_day boolean"
+)
+
+
+def deposit_disbursement_matches(
+    t: Tables,
+    start: dt.date = config.REVIEW_START,
+    end: dt.date = config.REVIEW_END,
+    min_amount: int | str = 64000,
+) -> DataFrame:
+    """The excused side of ``unexplained_deposits``: each large ordinary-contribution deposit
+    in ``[start, end]`` paired with every loan of the member disbursed in the same window,
+    with the days between disbursement and deposit and whether they fell on the same day.
+    A reviewer sees which loan explains a deposit, and which deposits are excused only by a
+    disbursement on another day."""
+    ordinary = t.products.where(F.col("product_name") == config.ORDINARY_CONTRIBUTIONS).select("product_id")
+    accounts = t.deposit_accounts.join(ordinary, "product_id", "left_semi").select("account_id", "account_number", "member_id")
+    window = F.col("movement_date").between(as_date(start), as_date(end))
+    deposits = collapse_copies(
+        t,
+        "movements",
+        t.movements.where(
+            window
+            & F.col("channel").isNotNull()
+            & (F.col("channel") != config.CAPITALIZATION_CHANNEL)
+            & (F.col("amount") > F.lit(min_amount).cast("decimal(18,2)"))
+        )
+        .select("movement_id", "account_id", "movement_date", "amount")
+        .join(accounts, "account_id"),
+        "movement_id",
+    )
+    loans = t.loans.where(F.col("disbursement_date").between(as_date(start), as_date(end))).select(
+        "loan_id", "loan_number", "member_id", "disbursement_date", "amount_financed"
+    )
+    rows = (
+        deposits.join(loans, "member_id")
+        .withColumn("days_from_disbursement", F.datediff(F.col("movement_date"), F.col("disbursement_date")))
+        .withColumn("same_day", F.col("days_from_disbursement") == 0)
+    )
+    return conform(rows, DEPOSIT_DISBURSEMENT_MATCHES)

@@ -65,3 +65,15 @@ def test_results_do_not_depend_on_partitioning(spark, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_every_large_deposit_is_either_unexplained_or_matched(spark):
+    from coopaudit.plans import deposit_reviews
+    from coopaudit.sources import Tables
+
+    t = Tables.parquet(spark, f"{data_root()}/odd")
+    unexplained = {r.movement_id for r in deposit_reviews.unexplained_deposits(t).collect()}
+    matched = {r.movement_id for r in deposit_reviews.deposit_disbursement_matches(t).collect()}
+    candidates = {r.movement_id for r in deposit_reviews.unexplained_deposits(t, min_amount=64000).collect()} | matched
+    assert not unexplained & matched
+    assert unexplained | matched == candidates and matched
