@@ -70,10 +70,18 @@ def test_results_do_not_depend_on_partitioning(spark, name):
 def test_every_large_deposit_is_either_unexplained_or_matched(spark):
     from coopaudit.plans import deposit_reviews
     from coopaudit.sources import Tables
+    from tests.compare import duckdb_over
 
-    t = Tables.parquet(spark, f"{data_root()}/odd")
+    root = f"{data_root()}/odd"
+    t = Tables.parquet(spark, root)
     unexplained = {r.movement_id for r in deposit_reviews.unexplained_deposits(t).collect()}
     matched = {r.movement_id for r in deposit_reviews.deposit_disbursement_matches(t).collect()}
-    candidates = {r.movement_id for r in deposit_reviews.unexplained_deposits(t, min_amount=64000).collect()} | matched
-    assert not unexplained & matched
-    assert unexplained | matched == candidates and matched
+    candidates = {row[0] for row in duckdb_over(root).sql("""
+        SELECT DISTINCT m.movement_id FROM movements m
+        JOIN deposit_accounts a ON a.account_id = m.account_id
+        JOIN products p ON p.product_id = a.product_id AND p.product_name = 'APORTES ORDINARIOS'
+        WHERE m.movement_date BETWEEN DATE '2024-10-01' AND DATE '2024-12-31'
+          AND m.channel <> 'Capitalización Aportes' AND m.amount > 64000
+    """).fetchall()}
+    assert matched and not unexplained & matched
+    assert unexplained | matched == candidates
