@@ -43,6 +43,33 @@ class Tables:
         paths = dict(paths or {})
         return cls(spark, lambda name: spark.read.parquet(paths.get(name, f"{root}/{name}.parquet")), unique)
 
+    @classmethod
+    def jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        table_names: Mapping[str, str] | None = None,
+        partitioning: Mapping[str, tuple[str, int | str, int | str, int]] | None = None,
+    ) -> "Tables":
+        """Tables read from a database over JDBC.
+
+        ``table_names`` maps a table to its database name (or an aliased subquery), and
+        ``partitioning`` maps a table to ``(column, lower, upper, partitions)`` so it is read
+        by parallel range queries. Filters of a report (review windows, statuses) are pushed
+        into each range query by Spark.
+        """
+        from coopaudit.sources.database import read_table
+
+        names = dict(table_names or {})
+        parts = dict(partitioning or {})
+
+        def load(name: str) -> DataFrame:
+            column, lower, upper, count = parts.get(name, (None, None, None, None))
+            return read_table(spark, url, names.get(name, name), dict(properties or {}), column, lower, upper, count)
+
+        return cls(spark, load)
+
     def is_unique(self, name: str) -> bool:
         """Whether table ``name`` holds each key once, so repeated copies need no collapsing."""
         return name in self.unique

@@ -102,3 +102,11 @@ def test_parameterized_query_binds_dates(spark):
     assert sorted(bound.collect()) == sorted(expected.collect())
     # A value that would break a pasted-in string stays a plain value when bound.
     assert parameterized_query(spark, "SELECT :v AS v", v="x' OR '1'='1").first().v == "x' OR '1'='1"
+
+
+def test_jdbc_catalog_reads_nothing_until_a_table_is_used(spark):
+    from coopaudit.sources import Tables
+
+    # No database is reachable here: building the catalog must not connect.
+    t = Tables.jdbc(spark, "jdbc:unreachable://nowhere/db", partitioning={"movements": ("movement_id", 1, 10, 4)})
+    assert t.unique == frozenset()
