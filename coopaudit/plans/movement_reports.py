@@ -245,13 +245,16 @@ BUSIEST_ACCOUNTS = "position int, account_id bigint, movement_count bigint, shar
 def busiest_accounts(t: Tables, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most distinct movements and their share of all movements.
 
-    The top-k is taken with a per-partition top-k and a final merge of k rows per
-    partition; the total is a scalar subquery, not a join.
+    The per-account counts (one row per account) are written once with ``checkpoint``, so
+    the movement table is read once for both the total and the ranking. The top-k is a
+    per-partition top-k with a final merge of k rows per partition; the total is a scalar
+    subquery, not a join.
     """
     counts = (
         movements_once(t, cols=["movement_id", "account_id"])
         .groupBy("account_id")
         .agg(F.count(F.lit(1)).alias("movement_count"))
+        .checkpoint()
     )
     total = counts.agg(F.sum("movement_count")).scalar()
     top = counts.orderBy(F.col("movement_count").desc(), F.col("account_id").asc()).limit(k)
