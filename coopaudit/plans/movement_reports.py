@@ -224,8 +224,12 @@ ACCOUNT_BALANCE_CONTINUITY = (
 def account_balance_continuity(t: Tables) -> DataFrame:
     """Movements whose opening balance differs from the closing balance of the account's
     previous movement (ordered by date, recorded time and id)."""
+    # Account and date are never NULL; filtering on them explicitly keeps the two uses of
+    # ``moves`` below identical, so the movement table is read and collapsed once.
     moves = movements_once(
-        t, cols=["movement_id", "account_id", "movement_date", "recorded_at", "opening_balance", "closing_balance"]
+        t,
+        F.col("account_id").isNotNull() & F.col("movement_date").isNotNull(),
+        cols=["movement_id", "account_id", "movement_date", "recorded_at", "opening_balance", "closing_balance"],
     )
     with_prev = previous_in_key(
         moves, "account_id", "movement_date", ["recorded_at", "movement_id"], ["movement_id", "closing_balance"]

@@ -249,7 +249,9 @@ def current_positions(t: Tables, position_date: dt.date | None = None) -> DataFr
     With ``position_date`` only that month end is read (the filter is on a grouping key,
     so it runs before the aggregation and reaches the scan).
     """
-    pos = t.loan_positions
+    # The keys are never NULL; saying so up front keeps both sides of a self-join of the
+    # positions identical, so Spark reads and aggregates them once and reuses the shuffle.
+    pos = t.loan_positions.where(F.col("loan_id").isNotNull() & F.col("position_date").isNotNull())
     if position_date is not None:
         pos = pos.where(F.col("position_date") == as_date(position_date))
     return latest_version(pos, ["loan_id", "position_date"], "recorded_at")
