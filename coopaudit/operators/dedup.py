@@ -35,12 +35,17 @@ def latest_version(
 ) -> DataFrame:
     """The row with the greatest ``version_col`` per key (the current version).
 
-    Rows tied on the greatest version must be copies; any of them is returned.
-    With ``versions_alias`` the number of distinct versions seen is added.
+    Rows tied on the greatest version must be copies; any of them is returned. Each column
+    is taken with its own ``max_by``: with copies on ties that is the same row, and for
+    fixed-width columns (numbers, dates, timestamps) Spark can then aggregate by hashing
+    instead of sorting every row. With ``versions_alias`` the number of distinct versions
+    seen is added.
     """
     others = [c for c in df.columns if c not in keys]
-    aggs = [F.max_by(F.struct(*others), F.col(version_col)).alias("_current")]
+    aggs = [
+        (F.max(version_col) if c == version_col else F.max_by(c, F.col(version_col))).alias(c)
+        for c in others
+    ]
     if versions_alias:
         aggs.append(F.count_distinct(version_col).alias(versions_alias))
-    out = df.groupBy(*keys).agg(*aggs).select(*keys, "_current.*", *([versions_alias] if versions_alias else []))
-    return out
+    return df.groupBy(*keys).agg(*aggs)
