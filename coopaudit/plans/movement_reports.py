@@ -47,19 +47,25 @@ DUPLICATE_MOVEMENT_REPORT = "movement_id bigint, copies bigint, identical boolea
 
 def duplicate_movement_report(t: Tables) -> DataFrame:
     """Movement ids that occur in more than one row, whether the copies agree in every
-    column (NULL equal to NULL), and the earliest-recorded copy's account and date."""
-    row = F.struct(*[F.col(c) for c in t.movements.columns])
+    column (NULL equal to NULL), and the earliest-recorded copy's account and date.
+
+    Rows are counted per distinct full row (grouping treats NULLs as equal), then each id's
+    distinct versions are counted: the copies agree exactly when there is one version. Both
+    aggregations hash (no sort), and hash-partitioning by movement_id first lets them share
+    a single shuffle.
+    """
+    columns = t.movements.columns
+    versions = t.movements.repartition("movement_id").groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"))
     rows = (
-        t.movements.groupBy("movement_id")
+        versions.groupBy("movement_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.min(row).alias("lowest"),
-            F.max(row).alias("highest"),
-            F.min_by(F.struct("account_id", "movement_date"), F.col("recorded_at")).alias("first_copy"),
+            F.sum("_rows").alias("copies"),
+            F.count(F.lit(1)).alias("_versions"),
+            F.min_by("account_id", "recorded_at").alias("account_id"),
+            F.min_by("movement_date", "recorded_at").alias("movement_date"),
         )
         .where(F.col("copies") > 1)
-        .withColumn("identical", F.col("lowest").eqNullSafe(F.col("highest")))
-        .select("movement_id", "copies", "identical", "first_copy.*")
+        .withColumn("identical", F.col("_versions") == 1)
     )
     return conform(rows, DUPLICATE_MOVEMENT_REPORT)
 
