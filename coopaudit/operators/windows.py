@@ -5,7 +5,8 @@ payroll account holding a large share of all movements would then serialize the
 Here the window is split by day: rows are first compared with the previous row of the
 same account and day, and the first row of each day takes the last row of the
 account's latest earlier day, found on a per-(account, day) summary that has at most
-one row per day for any account.
+one row per day for any account. The summary comes out of the same window pass (a day's
+last row is the one whose position equals the day's row count).
 """
 
 from __future__ import annotations
@@ -28,13 +29,17 @@ def previous_in_key(
     ``key`` in (``day_col``, ``order_cols``) order; NULL on the key's first row."""
     order = [F.col(c) for c in order_cols]
     within_day = Window.partitionBy(key, day_col).orderBy(*order)
+    whole_day = Window.partitionBy(key, day_col)
     rows = df.select(
         "*",
         F.row_number().over(within_day).alias("_pos"),
+        F.count(F.lit(1)).over(whole_day).alias("_rows_in_day"),
         *[F.lag(c).over(within_day).alias(f"_same_day_{c}") for c in value_cols],
     )
-    last_of_day = df.groupBy(key, day_col).agg(
-        F.max_by(F.struct(*value_cols), F.struct(*order)).alias("_last")
+    # The day's last row is the one whose position equals the day's row count: taken from
+    # the same window pass, with no aggregation and no second pass over the input.
+    last_of_day = rows.where(F.col("_pos") == F.col("_rows_in_day")).select(
+        key, day_col, F.struct(*value_cols).alias("_last")
     )
     by_day = Window.partitionBy(key).orderBy(day_col)
     carried = last_of_day.select(key, day_col, F.lag("_last").over(by_day).alias("_carry"))
