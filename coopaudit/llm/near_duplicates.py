@@ -9,13 +9,13 @@ tokens: the root branches by one token, and a node that still holds more than ``
 documents branches again by further ones. All documents of a small node are compared by their
 sketches (eight bits of the token at each of ``SKETCH`` minwise positions), and pairs near or above
 the threshold are confirmed on the full sets. A pair at the threshold misses one tree with a
-chance of 1/4 and all ``TREES`` with less than one in ten million; branching loses part of
+chance of 1/4 and all ``TREES`` with two in a hundred thousand; branching loses part of
 that again for large nodes only.
 
 Equal sets are merged first. The first trees only confirm the best links that hold a node's
-documents together; the groups that follow from them spare most comparisons: all trees are
-then searched for pairs between different groups, and each of those is confirmed. So copies
-are never expanded into all pairs, yet a link that would join two groups is not passed over.
+documents together. All trees are then searched for documents that may link to another group,
+and those are compared on their full sets within their node. So copies are never expanded into
+all pairs, only links leave a task, and one that would join two groups is not passed over.
 Nodes that stay large however often they branch hold nearly equal documents; they are dealt
 into parts that share some members. No task receives more than a part.
 
@@ -39,7 +39,7 @@ from coopaudit.operators.graph import connected_components
 
 WORDS = 5
 SIMILARITY = 0.75
-TREES = 12
+TREES = 8
 FIRST_TREES = 4
 SKETCH = 256
 LEAF = 2000
@@ -162,44 +162,91 @@ def _spanning_pairs(sketches: np.ndarray, sizes: np.ndarray, least: float) -> li
             pairs.append((int(partner[at]), at))
 
 
-def _pairs_between(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """All similar pairs of members in different groups."""
+def _pairs_between(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For members outside the largest group, the similar members of other groups."""
     _, number, held = np.unique(groups, return_inverse=True, return_counts=True)
-    pairs, largest = [], int(np.argmax(held))
+    largest = int(np.argmax(held))
     for at in np.flatnonzero(number != largest):
-        found = np.flatnonzero((_similar(sketches, sizes, at) >= least) & (number != number[at]))
-        pairs += [(int(at), int(j)) for j in found if number[j] == largest or j > at]
-    return pairs
+        near = (_similar(sketches, sizes, at) >= least) & (number != number[at])
+        near[:at] &= number[:at] == largest  # pairs of two smaller groups come up once
+        if near.any():
+            yield int(at), np.flatnonzero(near)
 
 
-def _candidates(leaves: DataFrame, spanning: bool) -> DataFrame:
-    """Pairs of row keys worth confirming within each node."""
+def _sketches(node: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(node.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+
+
+def _labels(node: pa.Table) -> np.ndarray:
+    return np.unique(np.array(node.column("label").to_pylist(), object), return_inverse=True)[1]
+
+
+def _doubtful(leaves: DataFrame) -> DataFrame:
+    """The members of each node that may link to another group there."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _nodes(batches):
+            groups = _labels(node)
+            if groups.max() == 0:
+                continue
+            chosen: set[int] = set()
+            for at, near in _pairs_between(_sketches(node), node.column("n_shingles").to_numpy(), groups, SIMILARITY - SLACK):
+                chosen.update([at, *near.tolist()])
+            if chosen:
+                yield from node.take(sorted(chosen)).combine_chunks().to_batches()
+
+    columns = leaves.select("node", "set_key", "n_shingles", "sketch", "label")
+    schema = "node long, set_key binary, n_shingles long, sketch binary, label binary"
+    return columns.repartition("node").sortWithinPartitions("node").mapInArrow(pick, schema)
+
+
+def _links_between(members: DataFrame) -> DataFrame:
+    """Links between groups, confirmed on the full sets; one is enough to join two groups."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for node in _nodes(batches):
+            groups, keys = _labels(node), node.column("set_key").to_pylist()
+            tokens = [shingles(t.as_py()) for t in node.column("text")]
+            links = []
+            for at, near in _pairs_between(_sketches(node), node.column("n_shingles").to_numpy(), groups, SIMILARITY - SLACK):
+                own = tokens[at]
+                near = near[groups[near] != groups[at]]
+                if not len(near):
+                    continue
+                every = np.concatenate([tokens[n] for n in near])
+                place = np.minimum(np.searchsorted(own, every), len(own) - 1)
+                sizes = np.array([len(tokens[n]) for n in near])
+                common = np.add.reduceat((own[place] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+                for n in near[100 * common >= round(100 * SIMILARITY) * (len(own) + sizes - common)]:
+                    if groups[n] != groups[at]:
+                        links.append((keys[at], keys[n]))
+                        groups[groups == groups[n]] = groups[at]
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*links)], ["a", "b"])
+
+    return members.repartition("node").sortWithinPartitions("node").mapInArrow(confirm, "a binary, b binary").distinct().checkpoint()
+
+
+def _spanning_candidates(leaves: DataFrame) -> DataFrame:
+    """Pairs that hold the members of each node together, as ``(a, b)`` set keys."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left, right = [], []
         for node in _nodes(batches):
-            if node.num_rows > 1:
-                keys = node.column("set_key").to_pylist()
-                sketches = np.frombuffer(b"".join(node.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-                sizes = node.column("n_shingles").to_numpy()
-                if spanning:
-                    pairs = _spanning_pairs(sketches, sizes, SIMILARITY - SLACK)
-                else:
-                    groups = np.array(node.column("label").to_pylist(), object)
-                    pairs = _pairs_between(sketches, sizes, groups, SIMILARITY - SLACK)
-                for i, j in pairs:
-                    a, b = sorted((keys[i], keys[j]))
-                    left.append(a), right.append(b)
-            if len(left) >= 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
-                left, right = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
-
-    columns = ["node", "set_key", "n_shingles", "sketch"] + ([] if spanning else ["label"])
-    ordered = leaves.select(*columns).repartition("node").sortWithinPartitions("node")
+            keys = node.column("set_key").to_pylist()
+            pairs = _spanning_pairs(_sketches(node), node.column("n_shingles").to_numpy(), SIMILARITY - SLACK)
+            if pairs:
+                sides = zip(*(sorted((keys[i], keys[j])) for i, j in pairs))
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in sides], ["a", "b"])
+
+    ordered = leaves.select("node", "set_key", "n_shingles", "sketch").repartition("node").sortWithinPartitions("node")
     return ordered.mapInArrow(compare, "a binary, b binary").where("a <> b").distinct()
 
 
+def _texts(keys: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """``(set_key, text)`` for the sets named in ``keys``."""
+    return rows.join(keys.distinct().join(sets.select("set_key", "row_key"), "set_key"), "row_key").select("set_key", "text")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     """The pairs that reach the threshold on their full sets."""
 
@@ -221,8 +268,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
             out.append(100 * common >= round(100 * SIMILARITY) * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    texts = rows.join(ends.join(sets.select("set_key", "row_key"), "set_key"), "row_key").select("set_key", "text")
+    texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("set_key")), sets, rows)
     side = lambda name: texts.select(F.col("set_key").alias(name), F.col("text").alias(f"{name}_text"))
     return (
         pairs.join(side("a"), "a").join(side("b"), "b")
@@ -251,10 +297,11 @@ def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     members = chosen.join(met, "node").join(sets.select("set_key", "n_shingles", "sketch"), "set_key")
     leaves = _grow(members)
 
-    first = _confirm(_candidates(leaves.where(F.col("tree") < FIRST_TREES), spanning=True), sets, rows)
+    first = _confirm(_spanning_candidates(leaves.where(F.col("tree") < FIRST_TREES)), sets, rows)
     labels = connected_components(first, "a", "b").select(F.col("node").alias("set_key"), F.col("component").alias("label")).checkpoint()
     labelled = leaves.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    more = _confirm(_candidates(labelled, spanning=False), sets, rows)
+    doubtful = _doubtful(labelled).checkpoint()
+    more = _links_between(doubtful.join(_texts(doubtful.select("set_key"), sets, rows), "set_key"))
     label_of = lambda name: labels.select(F.col("set_key").alias(name), F.col("label").alias(f"{name}_label"))
     joined = more.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(
         F.coalesce("a_label", "a").alias("a"), F.coalesce("b_label", "b").alias("b")
