@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A readable ID: digits, optionally followed by a decimal point and only zeros.
-READABLE_ID = r"^[0-9]+(\.0+)?$"
+READABLE_ID = r"^[0-9]+(\.0+)?\z"
 
 
 def normalize_id(raw: Column | str) -> Column:

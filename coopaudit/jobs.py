@@ -10,6 +10,7 @@ folder of their own per source root. For other parameters call the report functi
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from coopaudit.plans import (
     deposit_anomalies,
     deposit_reviews,
     ingest,
+    ledger_reports,
     loan_reports,
     member_reports,
     movement_reports,
@@ -298,25 +300,32 @@ def borrower_savings(spark: SparkSession, root: str) -> DataFrame:
 
 # Ingests and merges over the stored exports.
 def movement_export_ingest(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    """Load the export into a table of its own, so that it shows this export alone."""
+    t, run = tables(spark, root), uuid.uuid4().hex
     return ingest.ingest_movement_export(
         spark,
         f"{root.rstrip('/')}/movements.parquet",
         t.deposit_accounts,
-        work_folder(spark, root, "tables", "movements"),
-        work_folder(spark, root, "quarantine", "movements"),
+        work_folder(spark, root, run, "tables", "movements"),
+        work_folder(spark, root, run, "quarantine", "movements"),
     )
 
 
 def ledger_export_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export into a table of its own, so that it shows this export alone."""
+    run = uuid.uuid4().hex
     return ingest.ingest_ledger_export(
         spark,
         f"{root.rstrip('/')}/ledger_lines.parquet",
-        work_folder(spark, root, "tables", "ledger_lines"),
-        work_folder(spark, root, "quarantine", "ledger_lines"),
+        work_folder(spark, root, run, "tables", "ledger_lines"),
+        work_folder(spark, root, run, "quarantine", "ledger_lines"),
     )
 
 
+def ledger_totals_by_member(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_reports.ledger_totals_by_member(tables(spark, root))
+
+
 def loan_position_upsert(spark: SparkSession, root: str) -> DataFrame:
     return ingest.merge_loan_positions(
         spark, tables(spark, root).loan_positions, work_folder(spark, root, "tables", "loan_position_history")

@@ -22,7 +22,6 @@ def connected_components(
     src: str,
     dst: str,
     order_key: Callable[[Column], Column] | None = None,
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Return ``(node, component)`` for every node of ``edges``.
 
@@ -39,7 +38,7 @@ def connected_components(
     labels = nodes.select("node", F.struct(key(F.col("node")).alias("k"), F.col("node").alias("v")).alias("label"))
     labels = labels.checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among itself and its neighbours ...
         offered = links.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("best"))
@@ -61,8 +60,6 @@ def connected_components(
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
     return labels.select("node", F.col("label.v").alias("component"))
 
 

@@ -1,13 +1,16 @@
 """Loading exports into clean tables: validation, quarantine, de-duplication and merges.
 
-Every load is safe to repeat. A re-run replaces exactly the partitions its input covers
-(dynamic partition overwrite), and Spark's commit protocol only publishes a job's files
-when the whole job succeeds, so a stopped run is resumed by running it again: nothing
-is lost and nothing is doubled.
+Every load adds what its table does not hold yet and leaves the rest alone, so exports may
+overlap, arrive in any order and be loaded again. Spark's commit protocol only publishes a
+job's files when the whole job succeeds: a stopped run is resumed by running it again.
+Only the partitions that an export's dates fall in are read to find out what is new.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,32 @@ def by_date_ranges(df: DataFrame, date_col: str, key: str) -> DataFrame:
     return df.repartitionByRange(F.col(date_col), F.col(key))
 
 
+def only_new(existing: DataFrame | None, rows: DataFrame, key: Sequence[str], partition_col: str) -> DataFrame:
+    """The ``rows`` whose ``key`` the ``existing`` table lacks.
+
+    Rows sharing a key share their partition, a date: so the dates of ``rows``, as many as
+    the calendar has at most, limit which partitions of the table are read."""
+    if existing is None:
+        return rows
+    dates = [r[0] for r in rows.select(partition_col).distinct().collect()]
+    touched = F.col(partition_col).isin([d for d in dates if d is not None])
+    if None in dates:
+        touched = touched | F.col(partition_col).isNull()
+    return rows.join(existing.where(touched).select(*key), list(key), "left_anti")
+
+
+def first_arrival(df: DataFrame, key: str, order: str) -> DataFrame:
+    """One row per key, the first by ``order``, also where rows sharing a key differ."""
+    others = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_row")).select(key, "_row.*")
+
+
+def quarantine_folder(quarantine_path: str, export_path: str) -> str:
+    """The part of the quarantine that belongs to one export; loading it again replaces it."""
+    name = export_path.rstrip("/").rsplit("/", 1)[-1]
+    return f"{quarantine_path.rstrip('/')}/export={name}-{hashlib.sha1(export_path.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def movement_problems():
     """Validation of an export row: the reason it is bad, or NULL for a good row."""
     return (
@@ -55,7 +84,8 @@ def ingest_movement_export(
 
     The export is read with the declared schema. Rows with an unknown account, a movement
     type other than C/D or a non-positive amount go to quarantine with a reason. Good rows
-    sharing a movement_id are one movement. Returns the clean table.
+    sharing a movement_id are one movement, and movements that the table holds already are not
+    added again. Returns the clean table.
     """
     raw = spark.read.schema(MOVEMENTS).format(export_format).load(export_path)
     known = accounts.select(F.col("account_id").alias("known_account")).distinct()
@@ -63,22 +93,11 @@ def ingest_movement_export(
         raw.join(known, F.col("account_id") == F.col("known_account"), "left")
         .withColumn("reason", movement_problems())
         .drop("known_account")
-        .persist()
     )
-    try:
-        (
-            by_date_ranges(checked.where(F.col("reason").isNotNull()), "movement_date", "movement_id")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("movement_date").parquet(quarantine_path)
-        )
-        good = one_copy(checked.where(F.col("reason").isNull()).drop("reason"), "movement_id")
-        (
-            by_date_ranges(good, "movement_date", "movement_id")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("movement_date").parquet(table_path)
-        )
-    finally:
-        checked.unpersist()
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_folder(quarantine_path, export_path))
+    good = first_arrival(checked.where(F.col("reason").isNull()).drop("reason"), "movement_id", "recorded_at")
+    new = only_new(_read_or_none(spark, table_path, MOVEMENTS), good, ["movement_id"], "movement_date")
+    by_date_ranges(new, "movement_date", "movement_id").write.mode("append").partitionBy("movement_date").parquet(table_path)
     return conform(spark.read.schema(MOVEMENTS).parquet(table_path), MOVEMENT_TABLE)
 
 
@@ -98,20 +117,19 @@ def ingest_ledger_export(
     """Load the sub-ledger export with normalized member IDs.
 
     Lines whose ID cannot be read go to quarantine; repeated copies of a line are
-    collapsed. Returns the cleaned ledger table.
+    collapsed, and lines of earlier exports stay. Returns the cleaned ledger table.
     """
     raw = spark.read.schema(LEDGER_LINES).format(export_format).load(export_path)
     lines = raw.withColumnRenamed("identification", "raw_identification").withColumn(
         "identification", normalize_id("raw_identification")
     )
-    (
-        lines.where(F.col("identification").isNull())
-        .withColumn("reason", F.lit("unreadable identification"))
-        .write.mode("overwrite").parquet(quarantine_path)
-    )
-    clean = one_copy(lines.where(F.col("identification").isNotNull()), "line_id")
-    conform(clean, LEDGER_TABLE).write.mode("overwrite").parquet(table_path)
-    return conform(spark.read.parquet(table_path), LEDGER_TABLE)
+    unreadable = lines.where(F.col("identification").isNull()).withColumn("reason", F.lit("unreadable identification"))
+    unreadable.write.mode("overwrite").parquet(quarantine_folder(quarantine_path, export_path))
+    clean = conform(one_copy(lines.where(F.col("identification").isNotNull()), "line_id"), LEDGER_TABLE)
+    schema = clean.schema
+    new = only_new(_read_or_none(spark, table_path, schema), clean, ["line_id"], "posting_date")
+    by_date_ranges(new, "posting_date", "line_id").write.mode("append").partitionBy("posting_date").parquet(table_path)
+    return conform(spark.read.schema(schema).parquet(table_path), LEDGER_TABLE)
 
 
 CURRENT_POSITIONS = (
@@ -139,7 +157,7 @@ def merge_loan_positions(spark: SparkSession, updates: DataFrame, history_path:
     """
     versions = one_copy(conform(updates, _POSITION_COLUMNS), POSITION_VERSION_KEY)
     existing = _read_or_none(spark, history_path, LOAN_POSITIONS)
-    new = versions if existing is None else versions.join(existing.select(*POSITION_VERSION_KEY), POSITION_VERSION_KEY, "left_anti")
+    new = only_new(existing, versions, POSITION_VERSION_KEY, "position_date")
     new.write.mode("append").partitionBy("position_date").parquet(history_path)
     history = spark.read.schema(LOAN_POSITIONS).parquet(history_path)
     current = latest_version(history, ["loan_id", "position_date"], "recorded_at", versions_alias="versions")

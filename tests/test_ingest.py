@@ -31,6 +31,43 @@ def test_movement_ingest_quarantines_dedups_and_reruns(spark, tmp_path):
     assert sorted(p.name for p in (tmp_path / "table").iterdir() if p.is_dir()) == ["movement_date=2024-05-01", "movement_date=2024-05-02"]
 
 
+def test_later_exports_add_to_the_movement_table(spark, tmp_path):
+    accounts = frame(spark, "deposit_accounts", [{"account_id": 10, "account_number": "10", "member_id": 1,
+                                                  "product_id": 11, "opened_by": "u", "frozen_amount": D(0)}])
+    first = [_movement(1, 10), _movement(2, 10), _movement(8, 99)]
+    second = [_movement(3, 10), _movement(2, 10), _movement(4, 10, date="2024-05-02"), _movement(9, 99)]
+    for name, rows in (("first", first), ("second", second)):
+        frame(spark, "movements", rows).write.parquet(str(tmp_path / name))
+    table, quarantine = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    for name in ("first", "second", "second", "first"):
+        loaded = ingest.ingest_movement_export(spark, str(tmp_path / name), accounts, table, quarantine)
+    assert sorted(r.movement_id for r in loaded.collect()) == [1, 2, 3, 4]
+    assert sorted(r.movement_id for r in spark.read.parquet(quarantine).collect()) == [8, 9]
+
+
+def test_later_ledger_exports_keep_earlier_lines(spark, tmp_path):
+    line = lambda i, date: {"line_id": i, "identification": "7", "account_code": 42300501, "document_number": "D",
+                            "posting_date": day(date), "debit": D(0), "credit": D(1), "description": "x"}
+    frame(spark, "ledger_lines", [line(1, "2024-05-01")]).write.parquet(str(tmp_path / "may"))
+    frame(spark, "ledger_lines", [line(1, "2024-05-01"), line(2, "2024-06-01")]).write.parquet(str(tmp_path / "june"))
+    for name in ("may", "june", "june"):
+        clean = ingest.ingest_ledger_export(spark, str(tmp_path / name), str(tmp_path / "t"), str(tmp_path / "q"))
+    assert sorted(r.line_id for r in clean.collect()) == [1, 2]
+
+
+def test_daily_totals_survive_a_wrong_date(spark, tmp_path):
+    from coopaudit.streaming import movement_stream, read_daily_channel_totals, start_daily_channel_totals
+
+    files = [_movement(1, 10), {**_movement(2, 10), "movement_date": day("2042-01-01")}, _movement(3, 10, date="2024-05-03"), _movement(4, 10, date="2024-05-04")]
+    for number, row in enumerate(files):
+        frame(spark, "movements", [row, row]).coalesce(1).write.parquet(str(tmp_path / "landing" / str(number)))
+        stream = movement_stream(spark, str(tmp_path / "landing" / "*"))
+        for query in start_daily_channel_totals(stream, str(tmp_path / "log"), str(tmp_path / "late"), str(tmp_path / "state")):
+            query.awaitTermination()
+    totals = {str(r.movement_date): r.movement_count for r in read_daily_channel_totals(spark, str(tmp_path / "log")).collect()}
+    assert totals == {"2024-05-01": 1, "2042-01-01": 1, "2024-05-03": 1, "2024-05-04": 1}
+
+
 def test_ledger_ingest_quarantines_unreadable_ids(spark, tmp_path):
     export = tmp_path / "ledger"
     lines = [{"line_id": i, "identification": raw, "account_code": 42300501, "document_number": "D",

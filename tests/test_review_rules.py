@@ -239,3 +239,15 @@ def test_admission_ledger_findings_are_independent(spark):
     assert rows == {(1, 1): (True, False), (1, 2): (False, True), (1, 3): (False, False), (2, None): (False, False)}
     below = {r.member_id: r.below_minimum for r in onboarding_reviews.minimum_contribution_check(t).collect()}
     assert below == {1: False, 2: True}
+
+
+def test_ledger_totals_add_up_all_spellings_of_an_id(spark):
+    from coopaudit.plans.ledger_reports import ledger_totals_by_member
+    from coopaudit.sources import Tables
+    from tests.rows import D, day, frame
+
+    line = lambda i, raw, credit: {"line_id": i, "identification": raw, "account_code": 1, "document_number": "D", "posting_date": day("2024-05-01"),
+                                   "debit": D(1), "credit": credit, "description": "x"}
+    rows = [line(1, "12", D(5)), line(2, "12.0", D(6)), line(3, " 012", None), line(3, " 012", None), line(4, "N/A", None), line(5, "12\n", None)]
+    totals = ledger_totals_by_member(Tables.of(spark, ledger_lines=frame(spark, "ledger_lines", rows))).collect()
+    assert sorted(map(tuple, totals), key=str) == [("12", 1, 3, D(3), D(11)), (None, 1, 2, D(2), None)]
