@@ -13,7 +13,8 @@ than a slot. Everything runs as SQL expressions.
 
 Defined results: a null text has no bytes (every record counts ``RECORD_BYTES`` besides its
 text); null ids hash like a value of their own, so rows with null or repeated ids share a
-slot; an empty table gives an empty result and a map of empty slots.
+slot; an empty table gives an empty result and a map of empty slots. Input columns are kept;
+new ones replace columns of the same name.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def assign(df: DataFrame, slot_map: DataFrame, record_id: str = "doc_id", slots:
     places = slot_map.select(F.col("slot").alias("virtual_slot"), "shard", before.alias("_before"))
     in_slot = Window.partitionBy("virtual_slot").orderBy(record_id)
     return (
-        df.withColumn("virtual_slot", virtual_slot(F.col(record_id), slots))
+        df.drop("shard", "position").withColumn("virtual_slot", virtual_slot(F.col(record_id), slots))
         .withColumn("_rank", F.row_number().over(in_slot))
         .join(F.broadcast(places), "virtual_slot")
         .withColumn("position", F.col("_before") + F.col("_rank") - 1)
