@@ -6,6 +6,7 @@
     python -m coopaudit card-fee-batch       --tables DIR --out DIR --fee-month 2024-12-01 --as-of 2024-12-31
     python -m coopaudit guarantee-template   --tables DIR --out DIR --start 2024-10-01 --end 2024-12-31
     python -m coopaudit periodic-reviews     --tables DIR --out DIR --as-of 2024-12-31
+    python -m coopaudit new-member-checks    --tables DIR --out DIR --start 2024-10-01 --end 2024-12-31
     python -m coopaudit ingest-movements     --tables DIR --out DIR
     python -m coopaudit ingest-ledger        --tables DIR --out DIR
     python -m coopaudit merge-positions      --tables DIR --out DIR
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from coopaudit import config
 from coopaudit.plans import card_reports, deposit_reviews, ingest, loan_reports, member_reports, review_bundle
-from coopaudit.plans.guarantee_layout import upload_layout
+from coopaudit.plans.new_member_reports import new_member_review_reports
 from coopaudit.session import build_session
 from coopaudit.sources import Tables
 from coopaudit.sources.reports import window_name, write_posting_batch, write_report
@@ -63,7 +64,7 @@ def card_fee_batch(t: Tables, out: str, fee_month: dt.date, as_of: dt.date, amou
 
 
 def guarantee_template(t: Tables, out: str, start: dt.date, end: dt.date, as_of: dt.date) -> str:
-    rows = upload_layout(loan_reports.guarantee_template(t, start, end, as_of))
+    rows = loan_reports.guarantee_upload(t, start, end, as_of)
     return write_report(rows, out, "guarantee_template", window_name(start, end), fmt="csv")
 
 
@@ -71,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="coopaudit", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=[
         "unexplained-deposits", "member-activity", "loan-leverage", "card-fee-batch", "guarantee-template",
-        "periodic-reviews", "ingest-movements", "ingest-ledger", "merge-positions",
+        "periodic-reviews", "new-member-checks", "ingest-movements", "ingest-ledger", "merge-positions",
     ])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
@@ -97,6 +98,8 @@ def main(argv: list[str] | None = None) -> None:
         print(guarantee_template(t, out, args.start, args.end, args.as_of))
     elif args.command == "periodic-reviews":
         review_bundle.periodic_review_bundle(t, f"{out}/periodic_reviews", args.as_of).show(truncate=False)
+    elif args.command == "new-member-checks":
+        new_member_review_reports(t, [(args.start, args.end)], f"{out}/new_member_checks").show(truncate=False)
     elif args.command == "ingest-movements":
         ingest.ingest_movement_export(spark, f"{args.tables}/movements.parquet", t.deposit_accounts,
                                       f"{out}/tables/movements", f"{out}/quarantine/movements")

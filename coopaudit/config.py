@@ -39,6 +39,7 @@ MEMBER_CHANNELS = (
     "Red",
     "Red Reexpedicion",
 )
+TELLER_CHANNEL = "Caja"
 # Internal transfers count as activity unless their document type is one of these.
 INTERNAL_TRANSFER_CHANNEL = "Traslados Internos"
 EXCLUDED_TRANSFER_DOCUMENTS = (
@@ -52,6 +53,8 @@ EXCLUDED_TRANSFER_DOCUMENTS = (
 # Sub-ledger account codes: admission fee, VAT on the admission fee.
 ADMISSION_FEE_ACCOUNT = 42300501
 ADMISSION_VAT_ACCOUNT = 2440100101
+# Sub-ledger account of the members' contributions.
+CONTRIBUTIONS_ACCOUNT = 31050501
 VAT_RATE = "0.19"
 VAT_TOLERANCE = 20
 
@@ -65,6 +68,8 @@ PENDING = "Pendiente"
 
 # Card-fee statuses and posting-batch transaction codes.
 FEE_NOT_PROCESSED = "No Procesado"
+# Result of a card-fee charge that went through, in lower case.
+CHARGE_APPLIED = "aplicado"
 FEE_HEADER_TRX = "0972"
 FEE_DETAIL_TRX = "0700"
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coopaudit.plans import (
     card_reports,
+    case_list,
     delinquency,
     deposit_anomalies,
     deposit_reviews,
@@ -24,7 +25,9 @@ from coopaudit.plans import (
     loan_reports,
     member_reports,
     movement_reports,
+    new_member_reports,
     onboarding_reviews,
+    reconciliations,
     review_bundle,
     views,
 )
@@ -330,3 +333,32 @@ def loan_position_upsert(spark: SparkSession, root: str) -> DataFrame:
     return ingest.merge_loan_positions(
         spark, tables(spark, root).loan_positions, work_folder(spark, root, "tables", "loan_position_history")
     )
+
+
+def split_deposits(spark: SparkSession, root: str) -> DataFrame:
+    return deposit_reviews.split_deposits(tables(spark, root))
+
+
+def interbranch_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return movement_reports.interbranch_settlement(tables(spark, root))
+
+
+def voucher_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    return movement_reports.voucher_audit_sample(tables(spark, root))
+
+
+def ledger_contribution_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliations.ledger_contribution_reconciliation(tables(spark, root))
+
+
+def card_fee_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliations.card_fee_reconciliation(tables(spark, root))
+
+
+def findings_by_member(spark: SparkSession, root: str) -> DataFrame:
+    return case_list.findings_by_member(tables(spark, root))
+
+
+def new_member_review_reports(spark: SparkSession, root: str) -> DataFrame:
+    folder = work_folder(spark, root, "new_member_reviews", uuid.uuid4().hex)
+    return new_member_reports.new_member_review_reports(tables(spark, root), new_member_reports.months_of(2024), folder)

@@ -12,11 +12,11 @@ from coopaudit.operators.joins import (
     validated_join,
 )
 from coopaudit.operators.rules import drop_where, fails, first_failed, flag, holds
-from coopaudit.operators.sequence import sequence_number
+from coopaudit.operators.sequence import running_total, sequence_number
 from coopaudit.operators.windows import previous_in_key
 
 __all__ = [
     "latest_version", "one_copy", "component_sizes", "connected_components", "BroadcastBoundError",
     "DuplicateKeyError", "assert_unique", "checked_broadcast", "membership_flag", "one_to_one_join", "validated_join",
-    "drop_where", "fails", "first_failed", "flag", "holds", "sequence_number", "previous_in_key",
+    "running_total", "drop_where", "fails", "first_failed", "flag", "holds", "sequence_number", "previous_in_key",
 ]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_copy(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def one_copy(df: DataFrame, key: str | Sequence[str], after_join: bool = False) -> DataFrame:
     """Keep one row per key, for tables whose rows sharing the key are exact copies.
 
     Because the copies are equal in every column, de-duplicating whole rows keeps exactly
@@ -22,9 +22,14 @@ def one_copy(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     partial step; a key-only ``dropDuplicates`` would instead sort every row, since
     Spark's hash aggregation cannot buffer the ``first`` value of a text column.
     Apply it after filters and projections: every copy passes or fails a filter alike,
-    and fewer, narrower rows make a cheaper shuffle. ``key`` documents the identity.
+    and fewer, narrower rows make a cheaper shuffle.
+
+    With ``after_join`` the rows are first spread by ``key``. Spark would otherwise remove
+    copies in the partitions that a join on another column left behind, and a hot value of
+    that column would keep all its rows in one task.
     """
-    return df.distinct()
+    keys = [key] if isinstance(key, str) else key
+    return df.repartition(*keys).distinct() if after_join else df.distinct()
 
 
 def latest_version(

@@ -2,11 +2,9 @@
 
 A ``lag`` over ``partitionBy(account)`` puts every row of an account into one task; a
 payroll account holding a large share of all movements would then serialize the job.
-Here the window is split by day: rows are first compared with the previous row of the
-same account and day, and the first row of each day takes the last row of the
-account's latest earlier day, found on a per-(account, day) summary that has at most
-one row per day for any account. The summary comes out of the same window pass (a day's
-last row is the one whose position equals the day's row count).
+Here the rows are cut into ranges of the full sort key instead, so a hot account, or even
+one day of it, spreads over several ranges. Each row is compared with the previous row of
+its range, and the first row of a range takes the last row of the range before it.
 """
 
 from __future__ import annotations
@@ -16,38 +14,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coopaudit.operators.sequence import ordered_partitions
+
 
 def previous_in_key(
     df: DataFrame,
     key: str,
-    day_col: str,
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     prefix: str = "previous_",
 ) -> DataFrame:
     """Add ``prefix + c`` for each value column: the value on the previous row of the same
-    ``key`` in (``day_col``, ``order_cols``) order; NULL on the key's first row."""
-    order = [F.col(c) for c in order_cols]
-    within_day = Window.partitionBy(key, day_col).orderBy(*order)
-    whole_day = Window.partitionBy(key, day_col)
-    rows = df.select(
-        "*",
-        F.row_number().over(within_day).alias("_pos"),
-        F.count(F.lit(1)).over(whole_day).alias("_rows_in_day"),
-        *[F.lag(c).over(within_day).alias(f"_same_day_{c}") for c in value_cols],
-    )
-    # The day's last row is the one whose position equals the day's row count: taken from
-    # the same window pass, with no aggregation and no second pass over the input.
-    last_of_day = rows.where(F.col("_pos") == F.col("_rows_in_day")).select(
-        key, day_col, F.struct(*value_cols).alias("_last")
-    )
-    by_day = Window.partitionBy(key).orderBy(day_col)
-    carried = last_of_day.select(key, day_col, F.lag("_last").over(by_day).alias("_carry"))
-    joined = rows.join(carried, [key, day_col], "left")
-    return joined.select(
-        *df.columns,
-        *[
-            F.when(F.col("_pos") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_same_day_{c}")).alias(prefix + c)
-            for c in value_cols
-        ],
+    ``key`` in ``order_cols`` order; NULL on the key's first row.
+
+    ``key`` is never NULL, and ``key`` and ``order_cols`` together are unique.
+    """
+    ordered = ordered_partitions(df, [key, *order_cols])
+    row = F.struct(F.col(key).alias("key"), *value_cols)
+    # One row per range: the last row of the nearest earlier range that has rows.
+    carried = ordered.groupBy("_part").agg(F.max_by(row, "_row").alias("_last")).select(
+        "_part", F.lag("_last").over(Window.orderBy("_part")).alias("_carry")
     )
+    previous = F.coalesce(F.lag(row).over(Window.partitionBy("_part").orderBy("_row")), F.col("_carry"))
+    rows = ordered.join(F.broadcast(carried), "_part").withColumn("_previous", previous)
+    same_key = F.col("_previous.key") == F.col(key)
+    return rows.select(*df.columns, *[F.when(same_key, F.col(f"_previous.{c}")).alias(prefix + c) for c in value_cols])

@@ -57,11 +57,12 @@ def conform(df: DataFrame, spec: str) -> DataFrame:
     return df.select(*[F.col(name).cast(dtype).alias(name) for name, dtype in columns_of(spec)])
 
 
-def collapse_copies(t: Tables, table: str, df: DataFrame, key: str | list[str]) -> DataFrame:
+def collapse_copies(t: Tables, table: str, df: DataFrame, key: str | list[str], after_join: bool = False) -> DataFrame:
     """Collapse repeated copies of ``table``'s rows in ``df`` (derived from that table by
     filters, projections and joins that keep one row per input row), unless the catalog
-    declares the table free of repeats."""
-    return df if t.is_unique(table) else one_copy(df, key)
+    declares the table free of repeats. Set ``after_join`` when ``df`` comes out of a join on
+    another column than ``key`` (see ``one_copy``)."""
+    return df if t.is_unique(table) else one_copy(df, key, after_join)
 
 
 def movements_once(t: Tables, *conds: Column, cols: Iterable[str] | None = None) -> DataFrame:
@@ -78,9 +79,11 @@ def movements_once(t: Tables, *conds: Column, cols: Iterable[str] | None = None)
     return collapse_copies(t, "movements", mv, "movement_id")
 
 
-def ledger_once(t: Tables) -> DataFrame:
-    """Ledger lines with repeated copies of a line_id collapsed, plus the normalized ID."""
-    return collapse_copies(t, "ledger_lines", t.ledger_lines, "line_id").withColumn("norm_id", normalize_id("identification"))
+def ledger_once(t: Tables, *cols: str) -> DataFrame:
+    """The columns ``cols`` of the ledger lines with repeated copies of a line_id collapsed,
+    plus the line_id and the normalized ID. Only these columns reach the shuffle."""
+    lines = t.ledger_lines.select("line_id", "identification", *cols)
+    return collapse_copies(t, "ledger_lines", lines, "line_id").withColumn("norm_id", normalize_id("identification"))
 
 
 def product_ids(t: Tables, cond: Column) -> DataFrame:

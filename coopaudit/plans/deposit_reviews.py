@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopaudit import config
 from coopaudit.functions import as_date, render_message
 from coopaudit.operators import holds
-from coopaudit.plans.common import collapse_copies, conform
+from coopaudit.plans.common import collapse_copies, conform, movements_once
 from coopaudit.sources import Tables
 
 UNEXPLAINED_DEPOSITS = (
@@ -51,6 +51,7 @@ def unexplained_deposits(
                 "closing_balance")
         .join(accounts, "account_id"),
         "movement_id",
+        after_join=True,
     )
     disbursed = t.loans.where(F.col("disbursement_date").between(as_date(start), as_date(end))).select("member_id")
     rows = (
@@ -97,6 +98,7 @@ def unexplained_deposits_by_dates(
         .select("movement_id", "account_id", "channel", "movement_date", "amount", "closing_balance")
         .join(accounts, "account_id"),
         "movement_id",
+        after_join=True,
     )
     # Dates found anywhere in the movement table: a small set (one row per day).
     movement_days = t.movements.select(F.col("movement_date").alias("day")).distinct()
@@ -137,6 +139,7 @@ def early_cancellations(t: Tables, grace_days: int = 0) -> DataFrame:
         t.movements.select("movement_id", "account_id", "movement_date", "amount", "opening_balance", "closing_balance")
         .join(accounts, "account_id"),
         "movement_id",
+        after_join=True,
     )
     normal = (
         holds(F.col("movement_date") == F.col("start_date"))
@@ -212,6 +215,7 @@ def deposit_disbursement_matches(
         .select("movement_id", "account_id", "movement_date", "amount")
         .join(accounts, "account_id"),
         "movement_id",
+        after_join=True,
     )
     loans = t.loans.where(F.col("disbursement_date").between(as_date(start), as_date(end))).select(
         "loan_id", "loan_number", "member_id", "disbursement_date", "amount_financed"
@@ -222,3 +226,39 @@ def deposit_disbursement_matches(
         .withColumn("same_day", F.col("days_from_disbursement") == 0)
     )
     return conform(rows, DEPOSIT_DISBURSEMENT_MATCHES)
+
+
+SPLIT_DEPOSITS = "member_id bigint, day date, first_day date, deposit_count bigint, deposit_total decimal(18,2)"
+
+
+def split_deposits(t: Tables, min_amount: int | str = 64000, days: int = 7) -> DataFrame:
+    """Members who stay within the review threshold with each ordinary-contribution deposit
+    but exceed it with their deposits of ``days`` calendar days together: one row for every
+    last day of such a period.
+
+    Deposits are added up per member and day first, so the moving sum runs over at most one
+    row per day, however many deposits a member makes.
+    """
+    limit = F.lit(min_amount).cast("decimal(18,2)")
+    ordinary = t.products.where(F.col("product_name") == config.ORDINARY_CONTRIBUTIONS).select("product_id")
+    accounts = t.deposit_accounts.join(ordinary, "product_id", "left_semi").select("account_id", "member_id")
+    small = movements_once(
+        t,
+        (F.col("movement_type") == "C") & (F.col("amount") > 0) & (F.col("amount") <= limit),
+        F.col("channel").isNotNull() & (F.col("channel") != config.CAPITALIZATION_CHANNEL),
+        cols=["movement_id", "account_id", "movement_date", "amount"],
+    )
+    per_day = (
+        small.join(accounts, "account_id")
+        .groupBy("member_id", F.col("movement_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+    )
+    period = Window.partitionBy("member_id").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
+    rows = per_day.select(
+        "member_id",
+        "day",
+        F.min("day").over(period).alias("first_day"),
+        F.sum("n").over(period).alias("deposit_count"),
+        F.sum("total").over(period).alias("deposit_total"),
+    ).where(F.col("deposit_total") > limit)
+    return conform(rows, SPLIT_DEPOSITS)

@@ -1,8 +1,8 @@
-"""Column order of the guarantee-fund upload file.
+"""The guarantee fund's upload file: its headings in file order, and what fills each.
 
-The upload file has more columns than the template rows carry: fields the cooperative
-does not fill (promissory note, collateral, co-signers, remarks) are written empty, in
-their place.
+The headings are fixed by the fund and written unchanged. Columns that the cooperative does
+not fill (agreement, surnames kept apart, collateral, commission, co-signers, remarks) are
+written empty, in their place.
 """
 
 from __future__ import annotations
@@ -10,42 +10,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upload columns in file order; None marks a column the file keeps empty.
+# Heading of each upload column, with the column of the guarantee rows that fills it.
 UPLOAD_COLUMNS: list[tuple[str, str | None]] = [
-    ("loan_number", "loan_number"),
-    ("id_type_code", "id_type_code"),
-    ("identification", "identification"),
-    ("gender_code", "gender_code"),
-    ("age", "age"),
-    ("full_name", "full_name"),
-    ("phone", "phone"),
-    ("department", "department"),
-    ("city", "city"),
-    ("branch_name", "branch_name"),
-    ("principal", "principal"),
-    ("disbursement_date", "disbursement_date"),
-    ("industry_code", "industry_code"),
-    ("promissory_note_number", None),
-    ("age_band", "age_band"),
-    ("term_months", "term_months"),
-    ("monthly_rate", "monthly_rate"),
-    ("portfolio", None),
-    ("pledge", None),
-    ("mortgage", None),
-    ("nominal_annual_rate", None),
-    ("co_signer_id_type", None),
-    ("co_signer_identification", None),
-    ("co_signer_name", None),
-    ("co_signer_phone", None),
-    ("co_signer_address", None),
-    ("co_signer_city", None),
-    ("co_signer_email", None),
-    ("remarks", None),
+    ("Numero de Convenio", None),
+    ("Tipo de identificación", "id_type_code"),
+    ("Identificación del cliente (C.C / DNI / NIT / RUC)", "identification"),
+    ("Género del cliente", "gender_code"),
+    ("Edad", "age_band"),
+    ("Nombre Persona Natural / Jurídica", "full_name"),
+    ("Teléfono del cliente", "phone"),
+    ("Apellidos Persona Natural / Jurídica", None),
+    ("Celular del cliente", "phone"),
+    ("Correo electrónico cliente", "email"),
+    ("Dirección del cliente", "address"),
+    ("Ciudad/Provincia/Municipio", "city"),
+    ("CIUU", "industry_code"),
+    ("Numero de pagare", None),
+    ("Departamento/Región", "department"),
+    ("Número/Referencia del crédito", "loan_number"),
+    ("Sucursal de desembolso", "branch_name"),
+    ("Mes de desembolso", "disbursement_month"),
+    ("Valor/ Importe del crédito", "principal"),
+    ("Fecha de desembolso", "disbursement_date"),
+    ("Fecha vencimiento", "final_maturity_date"),
+    ("Portafolio", None),
+    ("Prenda", None),
+    ("hipoteca", None),
+    ("Tipo_crédito", "credit_line"),
+    ("Valor/ Importe cuota", "instalment"),
+    ("tasa interes nominal anual", None),
+    ("Plazo", "term_months"),
+    ("Tasa interés efectiva anual", "effective_annual_rate"),
+    ("Periodo Gracia", "grace_months"),
+    ("Tipo de cuota", None),
+    ("Amortización cuota", "periodicity"),
+    ("Tipo de amortización de la cuota", None),
+    ("Porcentaje Comision", None),
+    ("Valor/Importe comisión", None),
+    ("Valor/Importe Impuesto de comision", None),
+    ("Valor/Importe Total comisión", None),
+    ("Identificación codeudor C.C / DNI / NIT / RUC", None),
+    ("Codeudor nombre Persona Natural / Jurídica", None),
+    ("Codeudor apellidos", None),
+    ("Codeudor Teléfono móvil", None),
+    ("Codeudor dirección", None),
+    ("Codeudor Provincia/Ciudad/Municipio", None),
+    ("Codeudor Departamento / Región", None),
+    ("Observaciones", None),
 ]
 
 
-def upload_layout(template: DataFrame) -> DataFrame:
-    """Template rows in upload order, with the unfilled upload columns as empty text."""
-    return template.select(
-        *[F.col(source).alias(name) if source else F.lit(None).cast("string").alias(name) for name, source in UPLOAD_COLUMNS]
+def upload_layout(rows: DataFrame) -> DataFrame:
+    """Guarantee rows in upload order, with the unfilled upload columns as empty text."""
+    return rows.select(
+        *[(F.col(source) if source else F.lit(None).cast("string")).alias(heading) for heading, source in UPLOAD_COLUMNS]
     )

@@ -20,6 +20,7 @@ from coopaudit.functions import (
     render_message,
 )
 from coopaudit.plans.common import accounts_of_products, conform
+from coopaudit.plans.guarantee_layout import upload_layout
 from coopaudit.plans.views import (
     contribution_backed_loans,
     contribution_balance_detail,
@@ -252,15 +253,38 @@ def guarantee_template(
     end: dt.date = config.REVIEW_END,
     as_of: dt.date = config.REVIEW_END,
 ) -> DataFrame:
-    """Guarantee-fund upload rows for loans disbursed in ``[start, end]``, each with the
-    borrower's coded profile (ID type, gender, age band, mobile, department and city)."""
+    """Guarantee-fund rows for loans disbursed in ``[start, end]``, each with the borrower's
+    coded profile (ID type, gender, age band, mobile, department and city)."""
+    return conform(_guarantee_rows(t, start, end, as_of), GUARANTEE_TEMPLATE)
+
+
+def guarantee_upload(
+    t: Tables,
+    start: dt.date = config.REVIEW_START,
+    end: dt.date = config.REVIEW_END,
+    as_of: dt.date = config.REVIEW_END,
+) -> DataFrame:
+    """The same loans in the columns and headings of the fund's upload file. The effective
+    annual rate, in percent, compounds the monthly rate over twelve months."""
+    products = t.products.select("product_id", F.col("product_name").alias("credit_line"))
+    rows = (
+        _guarantee_rows(t, start, end, as_of)
+        .join(products, "product_id", "left")
+        .withColumn("disbursement_month", F.month("disbursement_date"))
+        .withColumn("effective_annual_rate", F.round((F.pow(1 + F.col("monthly_rate") / 100, F.lit(12)) - 1) * 100, 4))
+    )
+    return upload_layout(rows)
+
+
+def _guarantee_rows(t: Tables, start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
     profiles = member_profiles(t, as_of).select("member_id", "id_type", "gender", "age", "home_city_code", "industry_code")
     members = t.members.select("member_id", "identification", "full_name")
-    rows = (
+    contacts = main_contacts(t).select("member_id", F.col("mobile").alias("phone"), "email", "address")
+    return (
         t.loans.where(F.col("disbursement_date").between(as_date(start), as_date(end)))
         .join(members, "member_id", "left")
         .join(profiles, "member_id", "left")
-        .join(main_contacts(t).select("member_id", F.col("mobile").alias("phone")), "member_id", "left")
+        .join(contacts, "member_id", "left")
         .join(t.branches.select("branch_id", "branch_name"), "branch_id", "left")
         .withColumn("id_type_code", id_type_code(F.col("id_type")))
         .withColumn("gender_code", gender_code(F.col("gender")))
@@ -268,4 +292,3 @@ def guarantee_template(
         .withColumn("department", department_code(F.col("home_city_code")))
         .withColumn("city", city_part(F.col("home_city_code")))
     )
-    return conform(rows, GUARANTEE_TEMPLATE)

@@ -2,7 +2,7 @@
 
 The movement table is the largest table and holds a hot account (a company payroll
 account with a large share of all rows). Aggregations here combine map-side before the
-shuffle, and per-account ordering is split by day (see ``previous_in_key``) so the hot
+shuffle, and per-account ordering is cut into ranges (see ``previous_in_key``) so the hot
 account never sits whole in one task.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coopaudit import config
 from coopaudit.functions import as_date, month_start, recorded_day
-from coopaudit.operators import previous_in_key, sequence_number
+from coopaudit.operators import previous_in_key, running_total, sequence_number
 from coopaudit.plans.common import accounts_of_products, collapse_copies, conform, movements_once
 from coopaudit.sources import Tables
 
@@ -204,6 +204,7 @@ def contribution_deposits(t: Tables) -> DataFrame:
         .select("movement_id", "account_id", "branch_id", "movement_date", "channel", "amount")
         .join(accounts, "account_id"),
         "movement_id",
+        after_join=True,
     )
 
 
@@ -230,15 +231,12 @@ ACCOUNT_BALANCE_CONTINUITY = (
 def account_balance_continuity(t: Tables) -> DataFrame:
     """Movements whose opening balance differs from the closing balance of the account's
     previous movement (ordered by date, recorded time and id)."""
-    # Account and date are never NULL; filtering on them explicitly keeps the two uses of
-    # ``moves`` below identical, so the movement table is read and collapsed once.
     moves = movements_once(
         t,
-        F.col("account_id").isNotNull() & F.col("movement_date").isNotNull(),
         cols=["movement_id", "account_id", "movement_date", "recorded_at", "opening_balance", "closing_balance"],
     )
     with_prev = previous_in_key(
-        moves, "account_id", "movement_date", ["recorded_at", "movement_id"], ["movement_id", "closing_balance"]
+        moves, "account_id", ["movement_date", "recorded_at", "movement_id"], ["movement_id", "closing_balance"]
     )
     rows = (
         with_prev.where(F.col("previous_movement_id").isNotNull())
@@ -288,13 +286,12 @@ def distinct_depositors_approx(t: Tables, lg_config_k: int = 14) -> DataFrame:
     however many depositors a branch has, and counts small groups exactly.
     """
     rows = (
-        t.movements.where(F.col("movement_type") == "C")
-        .select("movement_id", "account_id", "branch_id", "movement_date")
+        movements_once(t, F.col("movement_type") == "C", cols=["movement_id", "account_id", "branch_id", "movement_date"])
         .join(t.deposit_accounts.select("account_id", "member_id"), "account_id")
         .groupBy("branch_id", month_start(F.col("movement_date")).alias("month"))
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("member_id", lg_config_k)).alias("approx_members"),
-            F.count_distinct("movement_id").alias("deposits"),
+            F.count(F.lit(1)).alias("deposits"),
         )
     )
     return conform(rows, DISTINCT_DEPOSITORS_APPROX)
@@ -313,6 +310,7 @@ def deposit_amount_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
         .select("movement_id", "account_id", "amount")
         .join(t.deposit_accounts.select("account_id", "product_id"), "account_id"),
         "movement_id",
+        after_join=True,
     )
     rows = (
         deposits.join(t.products.select("product_id", "product_name"), "product_id")
@@ -347,3 +345,65 @@ def term_deposit_maturities(t: Tables, as_of: dt.date = config.REVIEW_END, days:
         .withColumn("days_to_maturity", F.datediff(F.col("maturity_date"), day))
     )
     return conform(rows, TERM_DEPOSIT_MATURITIES)
+
+
+INTERBRANCH_SETTLEMENT = (
+    "month date, branch_a bigint, branch_b bigint, movement_count bigint, held_by_a decimal(18,2), "
+    "held_by_b decimal(18,2), net_owed decimal(18,2)"
+)
+
+
+def interbranch_settlement(t: Tables) -> DataFrame:
+    """What each pair of branches owes each other per month for cash that one's tellers took
+    in or paid out on the other's accounts. A positive ``net_owed`` is owed by ``branch_a``."""
+    cash = movements_once(
+        t,
+        (F.col("channel") == config.TELLER_CHANNEL) & F.col("movement_type").isin("C", "D"),
+        cols=["movement_id", "account_id", "branch_id", "movement_date", "movement_type", "amount"],
+    )
+    owners = t.deposit_accounts.select("account_id", F.col("branch_id").alias("owner_id"))
+    held = F.when(F.col("movement_type") == "C", F.col("amount")).otherwise(-F.col("amount"))
+    by_smaller = F.col("branch_id") < F.col("owner_id")
+    nothing = F.lit(0).cast("decimal(18,2)")
+    rows = (
+        cash.join(owners, "account_id")
+        .where(F.col("branch_id") != F.col("owner_id"))
+        .groupBy(
+            month_start(F.col("movement_date")).alias("month"),
+            F.least("branch_id", "owner_id").alias("branch_a"),
+            F.greatest("branch_id", "owner_id").alias("branch_b"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("movement_count"),
+            F.sum(F.when(by_smaller, held).otherwise(nothing)).alias("held_by_a"),
+            F.sum(F.when(by_smaller, nothing).otherwise(held)).alias("held_by_b"),
+        )
+        .withColumn("net_owed", F.col("held_by_a") - F.col("held_by_b"))
+    )
+    return conform(rows, INTERBRANCH_SETTLEMENT)
+
+
+VOUCHER_AUDIT_SAMPLE = (
+    "movement_id bigint, account_id bigint, movement_date date, voucher string, document_number string, "
+    "amount decimal(18,2), running_total decimal(28,2), points bigint"
+)
+
+
+def voucher_audit_sample(t: Tables, interval: int = 10_000_000, first_point: int = 5_000_000) -> DataFrame:
+    """Monetary-unit sample of the movements whose vouchers an auditor checks.
+
+    Amounts are added up in movement order, and every ``interval`` pesos from ``first_point``
+    on a point draws the movement that reaches it. Every peso has the same chance, and a
+    movement of ``interval`` or more is always drawn.
+    """
+    moves = movements_once(t, F.col("amount") > 0, cols=["movement_id", "account_id", "movement_date", "voucher",
+                                                         "document_number", "amount"])
+
+    def points_up_to(total):
+        past = total - F.lit(first_point)
+        return F.when(past >= 0, F.call_function("div", past, F.lit(interval)) + 1).otherwise(0)
+
+    rows = running_total(moves, "movement_id", "amount").withColumn(
+        "points", points_up_to(F.col("running_total")) - points_up_to(F.col("running_total") - F.col("amount"))
+    )
+    return conform(rows.where(F.col("points") > 0), VOUCHER_AUDIT_SAMPLE)

@@ -54,7 +54,7 @@ def onboarding_exceptions(
         & F.col("linkage").contains("Cliente")
     ).select("member_id", "identification", "full_name", "entry_date", "linkage",
              normalize_id("identification").alias("person_id"))
-    ledger = ledger_once(t)
+    ledger = ledger_once(t, "account_code", "document_number", "credit")
     fees = ledger.where(F.col("account_code") == config.ADMISSION_FEE_ACCOUNT).select(
         F.col("norm_id").alias("fee_id"), F.col("line_id").alias("fee_line_id"),
         F.col("credit").alias("fee_credit"), "document_number",
@@ -207,7 +207,7 @@ def admission_ledger_check(t: Tables, fee: int = 7571, min_vat: int = 1438, **wi
     """New members joined to each of their ledger lines; an admission fee line whose credit
     is not ``fee`` and a VAT line below ``min_vat`` are flagged independently."""
     members = minimum_contribution_check(t, **window).withColumn("person_id", normalize_id("identification"))
-    lines = ledger_once(t).select("line_id", "norm_id", "account_code", "debit", "credit")
+    lines = ledger_once(t, "account_code", "debit", "credit").drop("identification")
     rows = members.join(lines, F.col("person_id") == F.col("norm_id"), "left")
     fee_finding = holds((F.col("account_code") == config.ADMISSION_FEE_ACCOUNT) & ~F.col("credit").eqNullSafe(F.lit(fee)))
     vat_finding = holds((F.col("account_code") == config.ADMISSION_VAT_ACCOUNT) & (F.col("credit") < F.lit(min_vat)))
@@ -224,7 +224,7 @@ ADMISSION_VAT_BY_DOCUMENT = (
 def admission_vat_by_document(t: Tables) -> DataFrame:
     """Every admission-fee line with the VAT posted under the same ID and document, tested
     against 19% of the fee."""
-    ledger = ledger_once(t)
+    ledger = ledger_once(t, "account_code", "document_number", "credit").drop("identification")
     vat = (
         ledger.where((F.col("account_code") == config.ADMISSION_VAT_ACCOUNT) & F.col("norm_id").isNotNull())
         .groupBy(F.col("norm_id").alias("vat_id"), F.col("document_number").alias("vat_document"))
@@ -252,7 +252,7 @@ def new_member_cohorts(t: Tables, year: int = 2024, minimum: int = 54512) -> Dat
     )
     funded = contribution_balance_detail(t).where(F.col("balance") >= F.lit(minimum)).select("member_id")
     payers = (
-        ledger_once(t)
+        ledger_once(t, "account_code", "credit")
         .where((F.col("account_code") == config.ADMISSION_FEE_ACCOUNT) & (F.col("credit") > 0) & F.col("norm_id").isNotNull())
         .select(F.col("norm_id").alias("payer_id"))
         .distinct()

@@ -69,6 +69,16 @@ CONTACTS = _schema(
     ("contact_value", S), ("city_code", S),
 )
 
+CONTRIBUTION_POSTINGS = _schema(
+    ("posting_id", L), ("identification", S), ("account_code", L), ("document_number", S),
+    ("posting_date", D), ("debit", MONEY), ("credit", MONEY),
+)
+
+CARD_FEE_POSTINGS = _schema(
+    ("posting_id", L), ("process_date", D), ("fee_month", D), ("card_number", S), ("account_number", S),
+    ("amount", MONEY), ("result", S),
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "branches": BRANCHES,
     "products": PRODUCTS,
@@ -81,4 +91,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "cards": CARDS,
     "card_fees": CARD_FEES,
     "contacts": CONTACTS,
+    "contribution_postings": CONTRIBUTION_POSTINGS,
+    "card_fee_postings": CARD_FEE_POSTINGS,
 }

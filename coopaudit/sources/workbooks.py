@@ -3,8 +3,8 @@
 A folder of workbooks is listed with Spark's ``binaryFile`` source; each executor opens
 its own files (an ``.xlsx`` file is a zip of XML parts) and emits the first sheet's rows
 as a map from header to cell text, with the file name and the row number. Types are
-applied afterwards with JVM-side casts against a declared schema, so column pruning and
-all later work stay in Spark. A workbook holds at most 1,048,576 rows, which bounds the
+applied afterwards with JVM-side casts against a declared schema. A row that does not fit
+the schema is set aside with its cells and the reason, so no value is lost. A workbook holds at most 1,048,576 rows, which bounds the
 work of one task.
 """
 
@@ -16,6 +16,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -27,7 +28,7 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-ROW_SCHEMA = "file_name string, row_number int, cells map<string,string>"
+ROW_SCHEMA = "file_name string, row_number int, cells map<string,string>, problem string"
 
 
 # Sheet XML is scanned with compiled regular expressions (run in C) rather than built into
@@ -107,30 +108,42 @@ def sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
         yield number, cells
 
 
+def _keyed_rows(rows: Iterator[tuple[int, list[str | None]]]) -> Iterator[tuple[int, dict[str, str | None], str | None]]:
+    """Rows below the header as (row number, cells by header, problem). A cell without a
+    header of its own, or under a repeated one, is kept by its position."""
+    _, first = next(rows, (0, []))
+    header: list[str] = []
+    repeated: list[str] = []
+    for i, name in enumerate((h or "").strip() for h in first):
+        if name and name in header:
+            repeated.append(name)
+        header.append(name if name and name not in header else f"column {i + 1}")
+    named = {i for i, h in enumerate(first) if h and h.strip()}
+    for number, cells in rows:
+        filled = [i for i, c in enumerate(cells) if c is not None and c != ""]
+        if not filled:
+            continue
+        problems = [f"header {name} is repeated" for name in repeated]
+        problems += [f"column {i + 1} has no header" for i in filled if i not in named]
+        keyed: dict[str, str | None] = dict.fromkeys(header)
+        keyed.update((header[i] if i < len(header) else f"column {i + 1}", c) for i, c in enumerate(cells))
+        yield number, keyed, "; ".join(problems) or None
+
+
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            rows = sheet_rows(bytes(content))
-            header_row = next(rows, None)
-            if header_row is None:
-                continue
-            header = [h.strip() if h else f"column_{i + 1}" for i, h in enumerate(header_row[1])]
-            out_numbers, out_cells = [], []
-            for number, cells in rows:
-                if all(c is None or c == "" for c in cells):
-                    continue
-                out_numbers.append(number)
-                out_cells.append({header[i]: c for i, c in enumerate(cells) if i < len(header)})
-                if len(out_numbers) >= 10000:
-                    yield pd.DataFrame({"file_name": posixpath.basename(path), "row_number": out_numbers, "cells": out_cells})
-                    out_numbers, out_cells = [], []
-            if out_numbers:
-                yield pd.DataFrame({"file_name": posixpath.basename(path), "row_number": out_numbers, "cells": out_cells})
+            rows = _keyed_rows(sheet_rows(bytes(content)))
+            while chunk := list(islice(rows, 10000)):
+                numbers, cells, problems = zip(*chunk)
+                yield pd.DataFrame(
+                    {"file_name": posixpath.basename(path), "row_number": numbers, "cells": cells, "problem": problems}
+                )
 
 
 def read_workbook_rows(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """Rows of the first sheet of every workbook in ``folder``: file name, sheet row number
-    and the row's cells keyed by the header row."""
+    """Rows of the first sheet of every workbook in ``folder``: file name, sheet row number,
+    the row's cells keyed by the header row, and what is wrong with their headers."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
     return files.mapInPandas(_parse_files, ROW_SCHEMA)
 
@@ -157,14 +170,32 @@ def typed_cell(cells: Column, name: str, dtype: T.DataType) -> Column:
         )
         return F.coalesce(F.when(serial.isNotNull(), from_serial), text.try_cast("timestamp_ntz"))
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        return F.coalesce(text.try_cast(dtype), text.try_cast("decimal(38,6)").try_cast(dtype))
+        number = text.try_cast("decimal(38,6)")
+        return F.coalesce(text.try_cast(dtype), F.when(number == F.floor(number), number.try_cast(dtype)))
     return text.try_cast(dtype) if not isinstance(dtype, T.StringType) else cells[name]
 
 
 def typed_workbook_table(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Workbook rows typed by ``schema``, keeping file name and row number first."""
-    return rows.select(
-        "file_name",
-        "row_number",
-        *[typed_cell(F.col("cells"), f.name, f.dataType).alias(f.name) for f in schema.fields],
+    """Workbook rows typed by ``schema``, after file name and row number. ``problem`` says why
+    a row does not fit the schema (a missing, repeated or absent header, or a value of another
+    type) and is NULL where it fits; ``cells`` keeps the texts of a row with a problem."""
+    typed = rows.select("*", *[typed_cell(F.col("cells"), f.name, f.dataType).alias(f.name) for f in schema.fields])
+
+    def misfit(field: T.StructField) -> Column:
+        given = F.length(F.trim(F.col("cells")[field.name])) > 0
+        return F.when(~F.map_contains_key("cells", field.name), f"no column {field.name}").when(
+            given & F.col(field.name).isNull(), f"{field.name} is not of type {field.dataType.simpleString()}"
+        )
+
+    problem = F.nullif(F.concat_ws("; ", "problem", *[misfit(f) for f in schema.fields]), F.lit(""))
+    return typed.select(
+        "file_name", "row_number", *schema.fieldNames(), problem.alias("problem"), F.when(problem.isNotNull(), F.col("cells")).alias("cells")
     )
+
+
+def ingest_workbooks(spark: SparkSession, folder: str, schema: T.StructType, target: str) -> tuple[DataFrame, DataFrame]:
+    """Read every workbook of ``folder`` once, write the typed rows to ``target``, and return
+    the rows that fit ``schema`` and the quarantined rest with its reasons and cell texts."""
+    typed_workbook_table(read_workbook_rows(spark, folder), schema).write.mode("overwrite").parquet(target)
+    table = spark.read.parquet(target)
+    return table.where("problem IS NULL").drop("problem", "cells"), table.where("problem IS NOT NULL")

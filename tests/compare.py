@@ -1,4 +1,5 @@
-"""Row-set comparison of a Spark report with its DuckDB reference SQL."""
+"""Row-set comparison of a Spark report with its DuckDB reference SQL. Money and counts must
+agree exactly, and in type; only floating-point figures may differ by rounding."""
 
 from __future__ import annotations
 
@@ -24,11 +25,13 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
 
 def _normal(value):
     if isinstance(value, decimal.Decimal):
-        return ("n", float(value))
+        return ("d", value)
     if isinstance(value, bool):
         return ("b", value)
-    if isinstance(value, (int, float)):
-        return ("n", float(value))
+    if isinstance(value, int):
+        return ("i", value)
+    if isinstance(value, float):
+        return ("f", value)
     if isinstance(value, (list, tuple)):
         return ("l", tuple(_normal(v) for v in value))
     if isinstance(value, dt.datetime):
@@ -45,7 +48,7 @@ def _sort_key(row):
 def _close(a, b) -> bool:
     if a == b:
         return True
-    if a[0] == "n" and b[0] == "n" and a[1] is not None and b[1] is not None:
+    if a[0] == b[0] == "f":
         return math.isclose(a[1], b[1], rel_tol=1e-9, abs_tol=1e-9)
     if a[0] == "l" and b[0] == "l" and len(a[1]) == len(b[1]):
         return all(_close(x, y) for x, y in zip(a[1], b[1]))

@@ -26,4 +26,5 @@ def test_entry_points_write_named_outputs(spark, tmp_path):
     assert [int(line.split(",")[0]) for line in lines] == list(range(1, len(lines) + 1))
     template = spark.read.option("header", "true").csv(cli.guarantee_template(t, out, start, end, end))
     assert template.columns == [name for name, _ in UPLOAD_COLUMNS]
+    assert len(template.columns) == 45 and template.columns[44] == "Observaciones"
     assert batch

@@ -45,7 +45,7 @@ def test_previous_in_key_matches_plain_lag(spark):
         key = 1 if rng.random() < 0.4 else rng.randint(2, 30)  # key 1 is hot
         rows.append((i, key, rng.randint(1, 20), rng.randint(0, 3), rng.choice([None, rng.randint(0, 99)])))
     df = spark.createDataFrame(rows, "id long, k long, d int, t int, v int")
-    got = previous_in_key(df, "k", "d", ["t", "id"], ["id", "v"]).select("id", "previous_id", "previous_v")
+    got = previous_in_key(df, "k", ["d", "t", "id"], ["id", "v"]).select("id", "previous_id", "previous_v")
     w = Window.partitionBy("k").orderBy("d", "t", "id")
     want = df.select("id", F.lag("id").over(w).alias("previous_id"), F.lag("v").over(w).alias("previous_v"))
     assert sorted(got.collect()) == sorted(want.collect())

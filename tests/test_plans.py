@@ -26,8 +26,7 @@ def test_reports_stay_in_the_jvm(spark, name):
     plan = physical_plan(getattr(jobs, name)(spark, f"{data_root()}/sf0.001"))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct"):
         assert node not in plan, f"{name} uses {node}"
-    if name != "exemption_flag_pairs":
-        assert "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan
 
 
 def test_window_filter_reaches_the_movement_scan(spark):
@@ -43,13 +42,27 @@ def test_movement_scan_reads_only_needed_columns(spark):
     assert "description" not in read_schema and "voucher" not in read_schema
 
 
-def test_per_account_ordering_is_split_by_day(spark):
+def test_no_window_holds_a_whole_account(spark):
     plan = physical_plan(jobs.account_balance_continuity(spark, f"{data_root()}/sf0.001"))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows, plan
-    # The row-level window is partitioned by account and day; only the per-day summary is
-    # partitioned by account alone.
-    assert any("row_number()" in w and "account_id" in w and "movement_date" in w.split("],")[-2] for w in windows)
+    assert windows and not any("account_id" in w.split("windowspecdefinition(")[1].split(",")[0] for w in windows), plan
+
+
+@pytest.mark.parametrize("name", [
+    "unexplained_deposits", "unexplained_deposits_by_dates", "early_cancellations", "deposit_disbursement_matches",
+    "deposit_amount_quantiles", "monthly_deposit_totals",
+])
+def test_copies_are_removed_apart_from_the_account_join(spark, name):
+    """Without broadcasts, rows are spread by movement between the join on accounts and the
+    removal of copies, so a hot account does not keep its rows in one task."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(getattr(jobs, name)(spark, f"{data_root()}/sf0.001"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin [account_id" in plan
+    assert "Exchange hashpartitioning(movement_id" in plan.split("SortMergeJoin [account_id")[0], plan
 
 
 def test_gap_free_numbering_uses_range_partitions_not_a_single_task(spark):

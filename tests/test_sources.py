@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from coopaudit.plans.review_bundle import periodic_review_bundle
 from coopaudit.sources.delimited import read_delimited
 from coopaudit.sources.reports import write_posting_batch
-from coopaudit.sources.workbooks import read_workbook_rows, typed_workbook_table
+from coopaudit.sources.workbooks import ingest_workbooks
 from tests.rows import PRODUCTS, catalog
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -43,13 +43,38 @@ def test_workbook_rows_and_types(spark, tmp_path):
     (folder / "notes.txt").write_text("not a workbook")
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
                            T.StructField("day", T.DateType())])
-    got = typed_workbook_table(read_workbook_rows(spark, str(folder)), schema).orderBy("row_number").collect()
-    assert [tuple(r) for r in got] == [
+    accepted, rejected = ingest_workbooks(spark, str(folder), schema, str(tmp_path / "table"))
+    assert rejected.count() == 0
+    assert [tuple(r) for r in accepted.orderBy("row_number").collect()] == [
         ("export one.xlsx", 2, 42, "Niño Ñandú", dt.date(2024, 1, 1)),
         ("export one.xlsx", 4, 7, None, dt.date(2024, 2, 29)),
     ]
 
 
+def test_workbook_rows_that_do_not_fit_are_set_aside_whole(spark, tmp_path):
+    folder = tmp_path / "books"
+    folder.mkdir()
+    head = '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+    rows = (
+        '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="s"><v>2</v></c></row>'
+        '<row r="3"><c r="A3" t="str"><v>A2</v></c><c r="B3" t="s"><v>2</v></c></row>'  # a text in the number column
+        '<row r="4"><c r="A4"><v>4</v></c><c r="C4" t="str"><v>stray</v></c></row>'  # a cell beyond the header
+        '<row r="5"><c r="A5"><v>7.5</v></c></row>'
+    )
+    _write_workbook(folder / "a.xlsx", head + rows, ["id", "name", "Ana"])
+    _write_workbook(folder / "b.xlsx", head + '<row r="2"><c r="A2"><v>5</v></c><c r="B2"><v>6</v></c></row>', ["id", "id"])
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    accepted, rejected = ingest_workbooks(spark, str(folder), schema, str(tmp_path / "table"))
+    assert [tuple(r) for r in accepted.collect()] == [("a.xlsx", 2, 1, "Ana")]
+    found = {(r.file_name, r.row_number): (r.problem, r.cells) for r in rejected.collect()}
+    assert found == {
+        ("a.xlsx", 3): ("id is not of type bigint", {"id": "A2", "name": "Ana"}),
+        ("a.xlsx", 4): ("column 3 has no header", {"id": "4", "name": None, "column 3": "stray"}),
+        ("a.xlsx", 5): ("id is not of type bigint", {"id": "7.5", "name": None}),
+        ("b.xlsx", 2): ("header id is repeated; no column name", {"id": "5", "column 2": "6"}),
+    }
+
+
 def test_delimited_reader_rejects_a_wrong_header(spark, tmp_path):
     schema = T.StructType([T.StructField("card_number", T.StringType()), T.StructField("identification", T.StringType())])
     good = tmp_path / "good"
