@@ -19,11 +19,6 @@ def as_date(value: _dt.date | str | Column) -> Column:
     return F.lit(value)
 
 
-def run_date(as_of: _dt.date | str | None = None) -> Column:
-    """The review's reference date: ``as_of`` when given, else today."""
-    return F.current_date() if as_of is None else as_date(as_of)
-
-
 def elapsed_months(start: Column, cutoff: Column) -> Column:
     """Months elapsed as mean-length months, rounded half to even (not ``months_between``)."""
     return F.bround(F.datediff(cutoff, start) / F.lit(MEAN_YEAR_DAYS) * F.lit(12.0), 0).cast("bigint")

@@ -3,10 +3,8 @@
 from coopaudit.operators.dedup import latest_version, one_copy
 from coopaudit.operators.graph import component_sizes, connected_components
 from coopaudit.operators.joins import (
-    BroadcastBoundError,
     DuplicateKeyError,
     assert_unique,
-    checked_broadcast,
     membership_flag,
     one_to_one_join,
     validated_join,
@@ -16,7 +14,7 @@ from coopaudit.operators.sequence import running_total, sequence_number
 from coopaudit.operators.windows import previous_in_key
 
 __all__ = [
-    "latest_version", "one_copy", "component_sizes", "connected_components", "BroadcastBoundError",
-    "DuplicateKeyError", "assert_unique", "checked_broadcast", "membership_flag", "one_to_one_join", "validated_join",
+    "latest_version", "one_copy", "component_sizes", "connected_components",
+    "DuplicateKeyError", "assert_unique", "membership_flag", "one_to_one_join", "validated_join",
     "running_total", "drop_where", "fails", "first_failed", "flag", "holds", "sequence_number", "previous_in_key",
 ]

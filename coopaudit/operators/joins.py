@@ -2,8 +2,7 @@
 
 Spark chooses join algorithms itself (with adaptive execution switching to a broadcast
 when a side turns out small at run time). These helpers add the guarantees a review
-needs on top: a checked bound before a broadcast, and a uniqueness check before a
-one-to-one join.
+needs on top: uniqueness of the keys before a one-to-one join.
 """
 
 from __future__ import annotations
@@ -14,23 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class BroadcastBoundError(ValueError):
-    """A side meant for broadcast has more rows than its declared bound."""
-
-
-def checked_broadcast(df: DataFrame, max_rows: int, what: str = "table") -> DataFrame:
-    """Broadcast ``df`` after proving it has at most ``max_rows`` rows.
-
-    The proof counts at most ``max_rows + 1`` rows, so it stays cheap even when the
-    bound is broken; a broken bound raises instead of shipping a large table to every
-    executor.
-    """
-    seen = df.limit(max_rows + 1).count()
-    if seen > max_rows:
-        raise BroadcastBoundError(f"{what} has more than {max_rows} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
 class DuplicateKeyError(ValueError):
     """A key expected to be unique repeats."""
 

@@ -111,7 +111,3 @@ def ordinary_holders(t: Tables) -> DataFrame:
         .where(F.col("holder_id").isNotNull())
         .distinct()
     )
-
-
-def member_names(t: Tables) -> DataFrame:
-    return t.members.select("member_id", "identification", "full_name")

@@ -9,8 +9,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coopaudit.operators import (
-    BroadcastBoundError,
-    checked_broadcast,
     connected_components,
     drop_where,
     latest_version,
@@ -99,13 +97,6 @@ def test_one_to_one_join_fails_on_repeated_key(spark):
         one_to_one_join(left, right_bad, ["k"]).collect()
 
 
-def test_checked_broadcast_refuses_past_its_bound(spark):
-    small = spark.range(5)
-    assert checked_broadcast(small, 5).count() == 5
-    with pytest.raises(BroadcastBoundError):
-        checked_broadcast(spark.range(6), 5)
-
-
 def test_drop_where_keeps_unknown_rows(spark):
     df = spark.createDataFrame([("No Procesado",), ("Procesado",), (None,), ("no procesado",)], "s string")
     kept = [r.s for r in drop_where(df, F.col("s") == "No Procesado").collect()]
