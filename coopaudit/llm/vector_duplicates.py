@@ -4,13 +4,16 @@ Vectors of one label are linked if their cosine reaches a threshold. The search
 list of the nearest vectors found so far for each vector. It starts from random-hyperplane
 buckets and then joins neighbours of neighbours: the vectors that share a neighbour are
 compared with each other, and each keeps the best. Rounds go on until an audit, which compares
-a sample of vectors with all others, finds enough of the true links.
+a sample of vectors with all others, finds that the lists hold enough of the true links. If
+``ROUNDS`` do not get there, all vectors of a label are compared with each other.
 
-A list that is full of links is saturated: the vector has more links than the list holds. The
-lists of such a cluster are enlarged to all members of its connected component, since every
-link of a vector lies in there. Components are compared in blocks of at most ``BLOCK`` by
-``BLOCK`` vectors, so no task holds a whole component, and only counts leave the task. That
-step uses double precision and decides every link.
+A list that is full of links is saturated: the vector may have more links than the list holds.
+So all members of a connected component are compared with each other. A link between two
+components is missing from the lists only if it is crowded out at both ends, so both have more
+than ``NEIGHBOURS`` members. The parts of such components are enclosed in balls, and parts
+whose balls are near enough for a link are compared too. Parts hold about ``BLOCK`` vectors and
+meet in pairs, so no task holds a whole component, and only counts leave the task. That step
+uses double precision and decides every link.
 
 Equal vectors of one label are merged first and counted as often as they occur.
 
@@ -21,6 +24,7 @@ told apart by their id; rows that repeat one count as its first vector and all g
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,10 +44,13 @@ AUDITED = 400
 RECALL = 0.995
 ROUNDS = 6
 MARGIN = 1e-5
+#: Covers the rounding of single-precision vectors, in radians.
+ANGLE_MARGIN = 1e-3
 #: Vectors per bucket that the number of hyperplanes aims at.
 BUCKET = 100
 
 _GROUPED = pa.schema([("id", pa.int64()), ("other", pa.int64()), ("cosine", pa.float32())])
+_BALLS = pa.schema([("label", pa.string()), ("component", pa.int64()), ("part", pa.int64()), ("centre", pa.binary()), ("angle", pa.float64())])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Table]:
@@ -130,7 +137,7 @@ def _pairs(graph: DataFrame) -> DataFrame:
 
 
 def audit(vectors: DataFrame, graph: DataFrame) -> float:
-    """Share of sampled vectors with links whose nearest link is in the graph."""
+    """Share of the links of sampled vectors, as far as a list can hold them, in the graph."""
     count = max(1, vectors.count())
     sample = vectors.where(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(max(1, count // AUDITED))) == 0).select("id", "label", "unit").collect()
     shared = vectors.sparkSession.sparkContext.broadcast([(r["id"], r["label"], r["unit"]) for r in sample])
@@ -141,21 +148,23 @@ def audit(vectors: DataFrame, graph: DataFrame) -> float:
             places.setdefault((label, len(unit)), []).append(n)
         asked = {k: (np.array([shared.value[n][0] for n in v]), np.stack([np.frombuffer(shared.value[n][2], np.float32) for n in v])) for k, v in places.items()}
         for batch in batches:
-            linked: set[int] = set()
+            linked: Counter = Counter()
             for i, label, unit in zip(*(batch.column(c).to_pylist() for c in ("id", "label", "unit"))):
                 if (label, len(unit)) in asked:
                     ids, units = asked[label, len(unit)]
                     linked.update(ids[(units @ np.frombuffer(unit, np.float32) >= THRESHOLD) & (ids != i)].tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(list(linked), pa.int64())], ["id"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(side), pa.int64()) for side in (linked.keys(), linked.values())], ["id", "links"])
 
-    true = vectors.select("id", "label", "unit").mapInArrow(compare, "id long").distinct()
-    known = _pairs(graph).where(F.col("cosine") >= THRESHOLD - MARGIN).select("id").distinct().withColumn("known", F.lit(1))
-    total, found = true.join(known, "id", "left").agg(F.count(F.lit(1)), F.count("known")).first()
+    true = vectors.select("id", "label", "unit").mapInArrow(compare, "id long, links long").groupBy("id").agg(F.least(F.sum("links"), F.lit(NEIGHBOURS)).alias("links"))
+    known = graph.select("id", F.size(F.filter("near", lambda n: n["cosine"] >= THRESHOLD - MARGIN)).alias("known"))
+    total, found = true.join(known, "id", "left").agg(F.sum("links"), F.sum(F.least("links", F.coalesce("known", F.lit(0))))).first()
     return found / total if total else 1.0
 
 
-def neighbour_graph(vectors: DataFrame) -> DataFrame:
-    """``(id, near)`` for ``(id, label, unit)``: the nearest ``NEIGHBOURS`` found."""
+def neighbour_graph(vectors: DataFrame) -> DataFrame | None:
+    """``(id, near)`` for ``(id, label, unit)``: the nearest ``NEIGHBOURS`` found.
+
+    None if the lists still miss too many links after ``ROUNDS``."""
     bits = max(1, int(np.log2(max(2, vectors.count() / BUCKET))))
     graph = _nearest(_buckets(vectors, 0, bits))
     for round_number in range(1, ROUNDS + 1):
@@ -166,13 +175,57 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
         ).distinct()
         graph = _nearest(met.join(vectors.select("id", "unit"), "id").select("place", "id", "unit"), graph)
         if audit(vectors, graph) >= RECALL:
-            break
-        graph = _nearest(_buckets(vectors, round_number, bits), graph)
-    return graph
+            return graph
+        if round_number < ROUNDS:
+            graph = _nearest(_buckets(vectors, round_number, bits), graph)
+    return None
+
+
+def _enclose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ball around each part: its centre, and the largest angle to a member."""
+    for members in _groups(batches, 1 << 30):
+        unit = np.stack([np.frombuffer(v, np.float32) for v in members.column("unit").to_pylist()]).astype(np.float64)
+        unit /= np.linalg.norm(unit, axis=1)[:, None]
+        centre = unit.sum(0)
+        centre = centre / np.linalg.norm(centre) if np.linalg.norm(centre) > 1e-6 else unit[0]
+        row = {name: members.column(name)[0].as_py() for name in ("label", "component")}
+        angle = float(np.arccos(np.clip(unit @ centre, -1, 1)).max())
+        yield pa.RecordBatch.from_pylist([row | {"part": members.column("place")[0].as_py(), "centre": centre.tobytes(), "angle": angle}], _BALLS)
+
+
+def _touching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of different components whose balls are near enough for a link."""
+    for balls in _groups(batches, 1 << 30):
+        part, component, angle = (balls.column(c).to_numpy() for c in ("part", "component", "angle"))
+        centre = np.stack([np.frombuffer(c, np.float64) for c in balls.column("centre").to_pylist()])
+        apart = np.arccos(np.clip(centre @ centre.T, -1, 1))
+        near = apart <= angle[:, None] + angle[None, :] + np.arccos(THRESHOLD) + ANGLE_MARGIN
+        left, right = np.nonzero(near & (component[:, None] != component[None, :]))
+        yield pa.RecordBatch.from_arrays([pa.array(part[left]), pa.array(part[right])], ["part", "with"])
+
+
+def _parts_to_compare(parts: DataFrame, vectors: DataFrame) -> DataFrame:
+    """``(part, with)``, in both directions, for ``(id, component, size, part)``."""
+    units = parts.select("component", "part").distinct()
+    within = units.join(units.withColumnRenamed("part", "with"), "component").select("part", "with")
+    crowded = parts.where(F.col("size") > NEIGHBOURS).join(vectors.select("id", "label", "unit"), "id")
+    balls = (
+        crowded.select(F.col("part").alias("place"), "label", "component", "unit")
+        .repartition("place").sortWithinPartitions("place").mapInArrow(_enclose, "label string, component long, part long, centre binary, angle double")
+        .withColumn("space", F.xxhash64("label", F.octet_length("centre"))).checkpoint()
+    )
+    slots = balls.groupBy("space").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("slots"))
+    dealt = (
+        balls.join(slots, "space").withColumn("slot", F.pmod(F.xxhash64("part"), F.col("slots")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
+        .select(F.xxhash64("space", F.least("slot", "other"), F.greatest("slot", "other")).alias("place"), "part", "component", "centre", "angle")
+    )
+    between = dealt.repartition("place").sortWithinPartitions("place").mapInArrow(_touching, "part long, with long")
+    return within.unionByName(between).distinct()
 
 
 def _count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact links between two parts of a component, and what they connect."""
+    """Exact links between two parts, or within one, and what they connect."""
     for block in _groups(batches, 1 << 30):
         ids, part, copies = (block.column(c).to_numpy() for c in ("id", "part", "copies"))
         vectors = np.stack([np.frombuffer(v, np.float64) for v in block.column("exact").to_pylist()])
@@ -213,14 +266,18 @@ def link_vectors(df: DataFrame, vec_id: str = "vec_id", embedding: str = "embedd
     merged = exact.groupBy("label", "exact").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     vectors = merged.select(F.col("first").alias("id"), "label", "copies", "exact", unit("exact").alias("unit")).checkpoint()
 
-    near = _pairs(neighbour_graph(vectors)).where(F.col("cosine") >= THRESHOLD - MARGIN)
-    clusters = connected_components(near, "id", "other").select(F.col("node").alias("id"), "component").checkpoint()
-    parts = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    graph = neighbour_graph(vectors)
+    if graph is None:
+        clusters = vectors.select("id", F.xxhash64("label", F.octet_length("unit")).alias("component"))
+    else:
+        near = _pairs(graph).where(F.col("cosine") >= THRESHOLD - MARGIN)
+        clusters = connected_components(near, "id", "other").select(F.col("node").alias("id"), "component").checkpoint()
+    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    slot = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK))
+    parts = clusters.join(sizes, "component").withColumn("part", F.xxhash64("component", slot)).checkpoint()
     blocks = (
-        clusters.join(parts, "component").withColumn("part", own)
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumn("place", F.xxhash64("component", F.least("part", "with"), F.greatest("part", "with")))
+        parts.join(_parts_to_compare(parts, vectors), "part")
+        .withColumn("place", F.xxhash64(F.least("part", "with"), F.greatest("part", "with")))
         .join(vectors.select("id", "copies", "exact"), "id").select("place", "id", "part", "copies", "exact")
     )
     linked = blocks.repartition("place").sortWithinPartitions("place").mapInArrow(_count_links, "id long, links long, root long").checkpoint()

@@ -63,6 +63,26 @@ def test_vector_links_equal_a_full_comparison(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(900, 907))
 
 
+def test_links_between_crowded_clusters_are_counted(spark):
+    draw = np.random.default_rng(4)
+    first, aside = np.eye(16)[:2]
+    second = 0.985 * first + np.sqrt(1 - 0.985**2) * aside
+    vectors = np.concatenate([c + 1e-4 * draw.standard_normal((40, 16)) for c in (first, second, -first)])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    found = {r.vec_id: r for r in vector_duplicates.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [found[i].n_links for i in range(120)] == [79] * 80 + [39] * 40
+    assert [found[i].component_id for i in range(120)] == [0] * 80 + [80] * 40
+
+
+def test_vectors_are_all_compared_if_the_search_misses_links(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "audit", lambda vectors, graph: 0.0)
+    monkeypatch.setattr(vector_duplicates, "ROUNDS", 1)
+    monkeypatch.setattr(vector_duplicates, "_pairs", lambda graph, pairs=vector_duplicates._pairs: pairs(graph).where("id % 2 = 0 AND other % 2 = 0"))
+    rows = [(i, [1.0, i / 1000, 0.0], i // 20) for i in range(40)]
+    found = vector_duplicates.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert all(r.n_links == 19 and r.component_id == r.vec_id // 20 * 20 for r in found)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     page = "<p>é\r\n\r\nWARC/1.1</p>" * 100
     rows = [(1, "http://a/ü x", page), (5, None, page), (3, "http://b", page), (7, "http://c", "short"), (8, "http://d", "short"), (9, "http://e", None), (None, "http://f", "")]
