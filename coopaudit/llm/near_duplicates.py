@@ -16,8 +16,10 @@ Equal sets are merged first. The first trees only confirm the best links that ho
 documents together. All trees are then searched for documents that may link to another group,
 and those are compared on their full sets within their node. So copies are never expanded into
 all pairs, only links leave a task, and one that would join two groups is not passed over.
-Nodes that stay large however often they branch hold nearly equal documents; they are dealt
-into parts that share some members. No task receives more than a part.
+Nodes that stay large however often they branch mostly hold nearly equal documents. The first
+trees deal them into parts that share some members, which joins most of them to one group. Then
+every two parts are compared, except parts of the node's largest group with each other. No task
+receives more than two parts.
 
 Defined results: texts with fewer than ``WORDS`` words have their whole word sequence as
 single shingle; null texts and texts without words have an empty set and link with nothing.
@@ -93,8 +95,10 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _grow(members: DataFrame) -> DataFrame:
-    """Branch the large nodes of ``(node, set_key, n_shingles, sketch)`` until all are small."""
+def _grow(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Branch the large nodes of ``(node, set_key, n_shingles, sketch)``.
+
+    Returns the small nodes, and those that stay large with the number ``held``."""
     leaves, depth = None, 0
     while True:
         counts = members.groupBy("node").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
@@ -103,9 +107,9 @@ def _grow(members: DataFrame) -> DataFrame:
         leaves = small if leaves is None else leaves.unionByName(small)
         large = counted.where(F.col("held") > LEAF)
         if large.isEmpty():
-            return leaves
+            return leaves, None
         if depth == DEPTH:
-            break
+            return leaves, large
         # Two positions per node, the same for all its members.
         position = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
         token = F.substring("sketch", position + 1, F.lit(1))
@@ -114,11 +118,34 @@ def _grow(members: DataFrame) -> DataFrame:
             .withColumn("node", F.xxhash64("node", "branch", token)).drop("branch")
         )
         depth += 1
+
+
+def _overlapping_parts(large: DataFrame) -> DataFrame:
+    """Large nodes dealt into parts that share some members."""
     parts = F.ceil(F.col("held") / LEAF).cast("int")
     shared = F.pmod(F.xxhash64("set_key", "node"), F.ceil(F.col("held") / SHARED)) == 0
     part = F.when(shared, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64("set_key"), parts).cast("int")))
-    dealt = large.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part"))
-    return leaves.unionByName(dealt.drop("held", "part"))
+    return large.withColumn("part", F.explode(part)).withColumn("node", F.xxhash64("node", "part")).drop("held", "part")
+
+
+def _paired_parts(large: DataFrame) -> DataFrame:
+    """Every two parts of each large node, of rows with a ``label``, as a node of their own.
+
+    Members of the node's largest group have parts of their own, which do not meet each other."""
+    groups = large.groupBy("node", "label").agg(F.count(F.lit(1)).alias("members"))
+    nodes = groups.groupBy("node").agg(F.max(F.struct("members", "label")).alias("largest"), F.sum("members").alias("held"))
+    parts = lambda count: F.ceil(count * 2 / LEAF).cast("int")
+    sizes = nodes.where("held > largest.members").select(
+        "node", F.col("largest.label").alias("inner"), parts(F.col("largest.members")).alias("inner_parts"), parts(F.col("held") - F.col("largest.members")).alias("outer_parts")
+    )
+    inside, spread = F.col("label") == F.col("inner"), F.xxhash64("set_key", "node")
+    part = F.when(inside, F.col("outer_parts") + F.pmod(spread, "inner_parts")).otherwise(F.pmod(spread, "outer_parts")).cast("int")
+    met = F.col("outer_parts") + F.when(inside, 0).otherwise(F.col("inner_parts"))
+    return (
+        large.drop("held").join(sizes, "node").withColumn("part", part).withColumn("with", F.explode(F.sequence(F.lit(0), met - 1)))
+        .withColumn("node", F.xxhash64("node", F.least("part", "with"), F.greatest("part", "with")))
+        .drop("inner", "inner_parts", "outer_parts", "part", "with")
+    )
 
 
 def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -295,11 +322,15 @@ def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     chosen = sets.select("set_key", F.posexplode("roots").alias("tree", "token")).select("tree", F.xxhash64("tree", "token").alias("node"), "set_key")
     met = chosen.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
     members = chosen.join(met, "node").join(sets.select("set_key", "n_shingles", "sketch"), "set_key")
-    leaves = _grow(members)
+    leaves, large = _grow(members)
 
-    first = _confirm(_spanning_candidates(leaves.where(F.col("tree") < FIRST_TREES)), sets, rows)
+    spanned = leaves if large is None else leaves.unionByName(_overlapping_parts(large))
+    first = _confirm(_spanning_candidates(spanned.where(F.col("tree") < FIRST_TREES)), sets, rows)
     labels = connected_components(first, "a", "b").select(F.col("node").alias("set_key"), F.col("component").alias("label")).checkpoint()
-    labelled = leaves.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+    with_label = lambda nodes: nodes.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
+    labelled = with_label(leaves)
+    if large is not None:
+        labelled = labelled.unionByName(_paired_parts(with_label(large)))
     doubtful = _doubtful(labelled).checkpoint()
     more = _links_between(doubtful.join(_texts(doubtful.select("set_key"), sets, rows), "set_key"))
     label_of = lambda name: labels.select(F.col("set_key").alias(name), F.col("label").alias(f"{name}_label"))

@@ -44,6 +44,19 @@ def test_near_duplicates_equal_a_full_comparison(spark, monkeypatch, leaf):
     assert {r.doc_id: r.n_shingles for r in found if r.doc_id >= 60} == {60: 0, 61: 0, 62: 1, 63: 1, 64: 1, 65: 0, 66: 2}
 
 
+def test_copies_linked_only_to_their_original_are_grouped_in_a_large_node(spark, monkeypatch):
+    for name, value in (("LEAF", 8), ("DEPTH", 0), ("SHARED", 1)):
+        monkeypatch.setattr(near_duplicates, name, value)
+    draw = random.Random(3)
+    original = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(400)]
+    texts = {0: " ".join(original)}
+    for i in range(1, 60):
+        places = {8 * n for n in draw.sample(range(50), 10)}  # each edit changes five shingles
+        texts[i] = " ".join(f"edit{i}" if at in places else word for at, word in enumerate(original))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == groups_by_brute_force(texts) == dict.fromkeys(texts, 0)
+
+
 def test_vector_links_equal_a_full_comparison(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((30, 16))
