@@ -305,10 +305,11 @@ def _confirm(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, row_key, n_shingles, component_id, kept)`` for every row.
+    """``(doc_id, row_key, n_shingles, component_id, kept, group_key)`` for every row.
 
     ``component_id`` is the smallest id of the row's group and ``kept`` marks the row with
-    that id. ``row_key`` is :func:`row_key` of the row, to join results back."""
+    that id. ``row_key`` is :func:`row_key` of the row, to join results back. ``group_key`` tells
+    groups apart, also those without any id; a row without words shares it with its repeats only."""
     rows = df.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), row_key(F.col(doc_id), F.col(text)).alias("row_key"))
     id_type = rows.schema["id"].dataType.simpleString()
     profiles = rows.mapInArrow(
@@ -347,7 +348,8 @@ def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     smallest = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("id").alias("smallest"))
     component = F.when(F.col("group").isNull(), F.col("id")).otherwise(F.col("smallest"))
     return grouped.join(smallest, "group", "left").select(
-        F.col("id").alias("doc_id"), "row_key", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+        F.col("id").alias("doc_id"), "row_key", "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"),
+        F.coalesce("group", F.col("row_key").cast("string").cast("binary")).alias("group_key"),
     )
 
 

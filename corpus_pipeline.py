@@ -24,10 +24,21 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = near_duplicates.group_near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
-    same = (near_duplicates.row_key(F.col("doc_id"), F.col("text")) == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return docs.join(copies, same, "left_anti")
+    """Keeps one row of each group of near copies, one with the smallest id.
+
+    Of several rows with that id, the one with the smallest row key stays; of rows that also
+    repeat the text, the smallest by all columns in their order."""
+    rows = near_duplicates.group_near_duplicates(docs).checkpoint()
+    first = rows.where("kept").groupBy("group_key", "doc_id", "row_key").agg(F.count(F.lit(1)).alias("held"))
+    # Most groups have a single row with the smallest id, which stays where it is.
+    several = first.groupBy("group_key").agg(F.min("row_key").alias("chosen"), F.sum("held").alias("held")).where("held > 1")
+    tied = first.join(several.select("group_key", "chosen"), "group_key").checkpoint()
+    keys = lambda found: found.select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+    own_key = near_duplicates.row_key(F.col("doc_id"), F.col("text"))
+    same = (own_key == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    single = docs.join(keys(rows.where("NOT kept")).unionByName(keys(tied)), same, "left_anti")
+    repeated = docs.join(keys(tied.where("row_key = chosen")), same, "left_semi")
+    return single.unionByName(repeated.groupBy("doc_id", own_key).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

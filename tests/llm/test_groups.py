@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from coopaudit.llm import near_duplicates, vector_duplicates, warc
 
 
@@ -57,6 +58,16 @@ def test_copies_linked_only_to_their_original_are_grouped_in_a_large_node(spark,
     assert {r.doc_id: r.component_id for r in found} == groups_by_brute_force(texts) == dict.fromkeys(texts, 0)
 
 
+def test_one_row_of_each_group_stays(spark):
+    words = [f"word{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join(words[:-1]), " ".join(words[::-1])
+    rows = [(1, text, "b"), (1, text, "a"), (1, near, "c"), (2, text, "d"), (1, other, "e"), (3, None, "f"), (3, None, "g"), (4, None, "h")]
+    rows += [(None, "no id " * 9, "i"), (None, "no id " * 9, "j"), (None, "another text", "k"), (5, "alone", "l")]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    sources = sorted(r.source for r in kept)
+    assert sources in (["a", "e", "f", "h", "i", "k", "l"], ["c", "e", "f", "h", "i", "k", "l"])
+
+
 def test_vector_links_equal_a_full_comparison(spark):
     draw = np.random.default_rng(2)
     centres = draw.standard_normal((30, 16))
