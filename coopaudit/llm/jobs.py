@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coopaudit.llm import bpe, decontamination, near_duplicates, pii, quality, secret_scan, sharding, toxicity, vector_duplicates, warc
+from coopaudit.llm import bpe, decontamination, near_duplicates, pii, quality, secret_scan, sharding, toxicity, vector_codes, vector_duplicates, warc
 from coopaudit.sources.storage import shared_path
 
 
@@ -120,3 +120,20 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Link nearly equal embeddings of one label; one vector of each group is kept."""
     return vector_duplicates.link_vectors(_table(spark, root, "embeddings"))
+
+
+#: Labels whose totals are sent to every executor; more are joined by shuffling.
+BROADCAST_LABELS = 100_000
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Code every embedding by learnt codebooks, with its error and that of its label."""
+    embeddings = _table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.fit(embeddings)
+    coded = vector_codes.encode(embeddings, codebooks).select("vec_id", "label", "code", "error").checkpoint()
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error")).checkpoint()
+    if totals.count() <= BROADCAST_LABELS:
+        totals = F.broadcast(totals)
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(codebooks)).alias("codebooks_sha256"),
+    )
