@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coopaudit.llm import bpe, decontamination, near_duplicates, pii, quality, secret_scan, sharding, toxicity, vector_codes, vector_duplicates, warc
+from coopaudit.llm import bpe, decontamination, language, near_duplicates, pii, quality, secret_scan, sharding, toxicity, vector_codes, vector_duplicates, warc
 from coopaudit.sources.storage import shared_path
 
 
@@ -137,3 +137,13 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     return coded.join(totals, F.col("label").eqNullSafe(F.col("_label")), "left").select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.fingerprint(codebooks)).alias("codebooks_sha256"),
     )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language; a fifth of the documents is never learnt from."""
+    documents = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    apart = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(documents.where(~apart))
+    return language.predict(documents.select("doc_id", "text"), model).select(
+        "doc_id", apart.alias("held_out"), F.col("language").alias("lang_pred"), "score", "ambiguous",
+    )
