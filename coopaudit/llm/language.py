@@ -63,7 +63,7 @@ def codewords(languages: int) -> np.ndarray:
     if languages <= ALL_SPLITS:
         splits = range(1 << max(0, languages - 1))
         bits = [[1 if not row or n >> (row - 1) & 1 else -1 for n in splits] for row in range(languages)]
-        return np.array(bits, float).reshape(languages, -1)[:, :-1]  # the last split puts all on one side
+        return np.array(bits, float).reshape(languages, len(splits))[:, :-1]  # the last split puts all on one side
     draw, best = np.random.default_rng(7), None
     length = BITS * math.ceil(math.log2(languages))
     for _ in range(200):
