@@ -66,10 +66,10 @@ def lowest_bit(cut: Column) -> Column:
     return cut.bitwiseAND(-cut)
 
 
-def cuts_below(position: Column, levels: int) -> Column:
-    """The cuts whose upper half holds a turn, at most one a level."""
+def cuts_below(position: Column, length: Column, levels: int) -> Column:
+    """The cuts up to ``length`` whose upper half holds a turn, at most one a level."""
     places = [(F.shiftright(position - 1, level), level) for level in range(levels)]
-    return F.filter(F.array(*[F.when(n % 2 == 0, F.shiftleft(n + 1, level)) for n, level in places]), lambda cut: cut.isNotNull())
+    return F.filter(F.array(*[F.when(n % 2 == 0, F.shiftleft(n + 1, level)) for n, level in places]), lambda cut: cut <= length)
 
 
 def cuts_down_to(depth: Column, levels: int) -> Column:
@@ -84,7 +84,9 @@ def named_paths(turns: DataFrame, levels: int) -> DataFrame:
     An upper half is named by the digests of its turns with their positions, and a node by the
     names of the halves above it."""
     turns = turns.withColumns({n: F.xxhash64(F.lit(n), "position", "turn_key") for n in NODE})
-    halves = turns.select("conv_id", *NODE, F.explode(cuts_below(F.col("position"), levels)).alias("cut"))
+    lengths = turns.groupBy("conv_id").agg(F.max("position").alias("length"))
+    cuts = cuts_below(F.col("position"), F.col("length"), levels)
+    halves = turns.join(lengths, "conv_id").select("conv_id", *NODE, F.explode(cuts).alias("cut"))
     halves = halves.groupBy("conv_id", "cut").agg(*[F.bit_xor(n).alias(f"half_{n}") for n in NODE])
     above = turns.select("conv_id", "position", "chars", *NODE, F.explode(cuts_down_to(F.col("position"), levels)).alias("cut"))
     # Joined by a digest of the cut and not by the conversation alone, a long one spreads out.
