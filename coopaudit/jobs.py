@@ -15,11 +15,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from coopaudit.plans import (
+    arrears_reports,
     card_reports,
     case_list,
     delinquency,
     deposit_anomalies,
     deposit_reviews,
+    export_differences as exports,
     ingest,
     ledger_reports,
     loan_reports,
@@ -362,3 +364,15 @@ def findings_by_member(spark: SparkSession, root: str) -> DataFrame:
 def new_member_review_reports(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, root, "new_member_reviews", uuid.uuid4().hex)
     return new_member_reports.new_member_review_reports(tables(spark, root), new_member_reports.months_of(2024), folder)
+
+
+def deposit_posting_matches(spark: SparkSession, root: str) -> DataFrame:
+    return reconciliations.deposit_posting_matches(tables(spark, root))
+
+
+def last_deposit_before_arrears(spark: SparkSession, root: str) -> DataFrame:
+    return arrears_reports.last_deposit_before_arrears(tables(spark, root))
+
+
+def export_differences(spark: SparkSession, root: str) -> DataFrame:
+    return exports.export_differences(tables(spark, root))

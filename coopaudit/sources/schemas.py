@@ -93,4 +93,5 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "contacts": CONTACTS,
     "contribution_postings": CONTRIBUTION_POSTINGS,
     "card_fee_postings": CARD_FEE_POSTINGS,
+    "movements_reexport": MOVEMENTS,
 }
