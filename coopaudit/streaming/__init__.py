@@ -1,5 +1,12 @@
-"""Structured Streaming jobs over arriving movement rows."""
+"""Structured Streaming jobs over arriving movements and loans."""
 
+from coopaudit.streaming.follow_ups import (
+    loan_stream,
+    read_silent_account_alerts,
+    read_unmatched_disbursements,
+    start_silent_account_alerts,
+    start_unmatched_disbursements,
+)
 from coopaudit.streaming.movement_streams import (
     movement_stream,
     read_alerts,
@@ -11,6 +18,8 @@ from coopaudit.streaming.movement_streams import (
 )
 
 __all__ = [
+    "loan_stream", "read_silent_account_alerts", "read_unmatched_disbursements",
+    "start_silent_account_alerts", "start_unmatched_disbursements",
     "movement_stream", "read_alerts", "read_daily_channel_totals", "read_deduplicated_movements",
     "start_daily_channel_totals", "start_large_deposit_alerts", "start_movement_dedup",
 ]
