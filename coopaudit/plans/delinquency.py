@@ -3,7 +3,8 @@
 Features describe a loan at a cut-off month end using only data dated up to that cut-off:
 the loan's own terms, the borrower's age, and the loan's current position at the
 cut-off. A logistic regression (Spark ML, trained on the executors) learns from an
-earlier cut-off whose outcome is already known, and scores loans at a later cut-off.
+earlier cut-off whose outcome is already known, and scores loans at a later cut-off. Whether a
+loan was restructured is left out: the loan table doesn't say when.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ FEATURES = [
     "term_months",
     "monthly_rate",
     "months_on_book",
-    "restructured_flag",
     "borrower_age",
     "is_company",
 ]
@@ -46,7 +46,7 @@ def loan_features(t: Tables, cutoff: dt.date) -> DataFrame:
         "loan_id", "days_overdue", "overdue_instalments", "balance", "amount_to_current"
     )
     loans = t.loans.select(
-        "loan_id", "member_id", "principal", "term_months", "monthly_rate", "start_date", "restructured"
+        "loan_id", "member_id", "principal", "term_months", "monthly_rate", "start_date"
     )
     members = t.members.select("member_id", "birth_date", "legal_type")
     rows = positions.join(loans, "loan_id").join(members, "member_id", "left")
@@ -62,7 +62,6 @@ def loan_features(t: Tables, cutoff: dt.date) -> DataFrame:
         F.coalesce(F.col("term_months").cast("double"), F.lit(0.0)).alias("term_months"),
         F.coalesce(F.col("monthly_rate"), F.lit(0.0)).alias("monthly_rate"),
         F.coalesce(F.months_between(day, F.col("start_date")), F.lit(0.0)).alias("months_on_book"),
-        (F.col("restructured") == "S").cast("double").alias("restructured_flag"),
         F.coalesce((F.year(day) - F.year("birth_date")).cast("double"), F.lit(40.0)).alias("borrower_age"),
         (F.col("legal_type") == "02").cast("double").alias("is_company"),
     ).na.fill(0.0, FEATURES)
@@ -101,12 +100,8 @@ def loan_delinquency_model(
     train_features: dt.date = dt.date(2024, 7, 31),
     train_label: dt.date = dt.date(2024, 10, 31),
     score_date: dt.date = dt.date(2024, 9, 30),
-    outcome_date: dt.date = dt.date(2024, 12, 31),
 ) -> DataFrame:
-    """Train on (``train_features`` → ``train_label``), save the model, and score the loans
-    at ``score_date`` that also have a position at ``outcome_date``. Only the existence of
-    the later position is read to choose which loans to score, never its figures."""
-    model = train_delinquency_model(t, train_features, train_label, model_path)
-    scored = score_loans(t, PipelineModel.load(model_path), score_date)
-    later = t.loan_positions.where(F.col("position_date") == as_date(outcome_date)).select("loan_id")
-    return scored.join(later, "loan_id", "left_semi")
+    """Train on (``train_features`` → ``train_label``), save the model, and score every loan with
+    a position at ``score_date``. No position after these dates is read."""
+    train_delinquency_model(t, train_features, train_label, model_path)
+    return score_loans(t, PipelineModel.load(model_path), score_date)

@@ -40,7 +40,7 @@ def by_date_ranges(df: DataFrame, date_col: str, key: str) -> DataFrame:
 def only_new(existing: DataFrame | None, rows: DataFrame, key: Sequence[str], partition_col: str) -> DataFrame:
     """The ``rows`` whose ``key`` the ``existing`` table lacks.
 
-    Rows sharing a key share their partition, a date: so the dates of ``rows``, as many as
+    Rows sharing a key share their partition, a day or a month: so the dates of ``rows``, as many as
     the calendar has at most, limit which partitions of the table are read."""
     if existing is None:
         return rows
@@ -117,7 +117,8 @@ def ingest_ledger_export(
     """Load the sub-ledger export with normalized member IDs.
 
     Lines whose ID cannot be read go to quarantine; repeated copies of a line are
-    collapsed, and lines of earlier exports stay. Returns the cleaned ledger table.
+    collapsed, and lines of earlier exports stay. The table is partitioned by posting month,
+    since the sub-ledger has few lines a day. Returns the cleaned ledger table.
     """
     raw = spark.read.schema(LEDGER_LINES).format(export_format).load(export_path)
     lines = raw.withColumnRenamed("identification", "raw_identification").withColumn(
@@ -126,9 +127,10 @@ def ingest_ledger_export(
     unreadable = lines.where(F.col("identification").isNull()).withColumn("reason", F.lit("unreadable identification"))
     unreadable.write.mode("overwrite").parquet(quarantine_folder(quarantine_path, export_path))
     clean = conform(one_copy(lines.where(F.col("identification").isNotNull()), "line_id"), LEDGER_TABLE)
+    clean = clean.withColumn("posting_month", F.date_trunc("month", "posting_date").cast("date"))
     schema = clean.schema
-    new = only_new(_read_or_none(spark, table_path, schema), clean, ["line_id"], "posting_date")
-    by_date_ranges(new, "posting_date", "line_id").write.mode("append").partitionBy("posting_date").parquet(table_path)
+    new = only_new(_read_or_none(spark, table_path, schema), clean, ["line_id"], "posting_month")
+    by_date_ranges(new, "posting_month", "line_id").write.mode("append").partitionBy("posting_month").parquet(table_path)
     return conform(spark.read.schema(schema).parquet(table_path), LEDGER_TABLE)
 
 

@@ -68,11 +68,20 @@ def test_delinquency_model_scores_and_auc(spark, sf001, tmp_path):
         "loan_id", (F.col("days_overdue") > 30).cast("double").alias("label")
     )
     judged = scores.join(outcome, "loan_id")
-    assert judged.count() == len(rows)
+    known = current_positions(t, day("2024-09-30")).select("loan_id").collect()
+    assert sorted(r.loan_id for r in rows) == sorted(r.loan_id for r in known)
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(judged)
     assert auc >= 0.65
 
 
+def test_later_positions_change_no_score(spark, sf001, tmp_path):
+    t = jobs.tables(spark, sf001)
+    earlier = t.with_table("loan_positions", t.loan_positions.where("position_date <= '2024-10-31'"))
+    scores = [delinquency.loan_delinquency_model(x, str(tmp_path / str(n))).collect() for n, x in enumerate((t, earlier))]
+    first, second = ({r.loan_id: round(r.probability, 6) for r in found} for found in scores)
+    assert first == second
+
+
 def test_scoring_features_never_read_later_positions(spark, sf001):
     t = jobs.tables(spark, sf001)
     plan = delinquency.loan_features(t, day("2024-09-30"))._jdf.queryExecution().optimizedPlan().toString()
@@ -97,3 +106,13 @@ def test_planted_outlier_deposit_scores_highest(spark):
     assert len(rows) == len(moves)
     assert rows[0].movement_id == 999 and rows[0].unusual
     assert sum(r.unusual for r in rows) == 1
+
+
+def test_a_member_who_always_pays_the_same_has_a_score_too(spark):
+    accounts = [{"account_id": a, "account_number": str(a), "member_id": a, "product_id": 11, "opened_by": "u"} for a in range(1, 12)]
+    amounts = {1: [1000] * 8 + [9000], **{a: [1000 * a, 2000 * a, 3000 * a, 9000] for a in range(2, 12)}}
+    moves = [{"movement_id": 100 * a + n, "account_id": a, "channel": "Caja", "movement_type": "C", "amount": D(x), "movement_date": day("2024-03-01"),
+              "recorded_at": ts("2024-03-01T09:00:00")} for a, paid in amounts.items() for n, x in enumerate(paid)]
+    rows = {r.movement_id: r for r in deposit_anomaly_scores(catalog(spark, products=PRODUCTS, deposit_accounts=accounts, movements=moves)).collect()}
+    assert rows[108].unusual and rows[108].member_z == 80 and abs(rows[108].peer_z) < 3.5
+    assert rows[100].member_z == 0 and not rows[100].unusual
