@@ -10,8 +10,10 @@ Documents are only scanned, never shuffled. Items are broadcast in blocks of at
 ``BLOCK_CHARS`` characters, one scan per block, so the broadcast stays bounded for any
 number of items.
 
-Defined results: null and empty texts and items match nothing, nor do items under
-``LEAST_CHARS`` characters, which occur by chance. An item that repeats in a text is
+Items under ``LEAST_CHARS`` characters are only found unchanged and between word borders; those
+under ``LEAST_WORDS`` words, which occur by chance, only if they are the whole text.
+
+Defined results: null and empty texts and items match nothing. An item that repeats in a text is
 reported once, where it fits best (the first such place on ties). Repeated rows each report
 their own matches.
 """
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 ERROR_SHARE = 0.05
 LEAST_CHARS = 40
+LEAST_WORDS = 3
 BLOCK_CHARS = 8_000_000
 
 MATCHES = "row_id {id}, item_id {item}, distance int, item_chars int, matched string"
@@ -78,6 +81,14 @@ def widening_parts(pieces: int, at: int) -> list[tuple[int, int]]:
     return ranges[::-1]
 
 
+def stands_alone(item: str, text: str, begin: int) -> bool:
+    """Whether a short item found at ``begin`` is more than a part of words or a chance hit."""
+    end = begin + len(item)
+    if item.count(" ") + 1 < LEAST_WORDS:
+        return item == text
+    return not (text[begin - 1 : begin].isalnum() or text[end : end + 1].isalnum())
+
+
 class LeakFinder:
     """All pieces of a block of ``(item_id, text)`` in one search automaton."""
 
@@ -86,9 +97,9 @@ class LeakFinder:
         pieces: dict[str, list[tuple]] = {}
         for item_id, text in items:
             text = level(text)
-            if len(text) < LEAST_CHARS:
+            if not text:
                 continue
-            budget = int(len(text) * ERROR_SHARE)
+            budget = int(len(text) * ERROR_SHARE) if len(text) >= LEAST_CHARS else 0
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for at in range(budget + 1):
                 parts = [(cuts[low], cuts[high], high - low - 1) for low, high in widening_parts(budget + 1, at)]
@@ -106,7 +117,7 @@ class LeakFinder:
         Around a piece found, ever larger parts of the item are compared, each with its own
         share of the budget; a chance hit mostly ends at the first."""
         text = level(text)
-        if not self.items or len(text) < LEAST_CHARS // 2:
+        if not self.items or not text:
             return
         best: dict[int, tuple] = {}
         exact: dict[int, int] = {}
@@ -116,6 +127,8 @@ class LeakFinder:
                 if exact.get(number) == begin:  # another piece of a copy already found
                     continue
                 _, item = self.items[number]
+                if len(item) < LEAST_CHARS and not stands_alone(item, text, begin):
+                    continue
                 for low, high, budget in parts:
                     start = max(0, begin + low - budget)
                     fit = best_fit(item[low:high], text[start : begin + high + budget], budget)

@@ -6,6 +6,7 @@ Digests stand for outputs that are too large to keep beside a report.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,14 @@ from coopaudit.llm import bpe, decontamination, language, near_duplicates, pii,
 from coopaudit.sources.storage import shared_path
 
 
-#: Key of the surrogates in these jobs. Pass a secret one to keep surrogates from being derived by others.
-SURROGATE_KEY = "corpus-surrogates"
+#: Setting of the session that holds the secret key of the surrogates.
+KEY_SETTING = "spark.coopaudit.surrogateKey"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The key set on the session, for surrogates that stay the same from run to run; without
+    one, a key that nobody knows, drawn for this run."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,9 +84,9 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def documents_without_personal_data(spark: SparkSession, root: str, key: str = SURROGATE_KEY) -> DataFrame:
+def documents_without_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """All documents, with personal data replaced by surrogates of the same type."""
-    return pii.replace_personal_data(_table(spark, root, "documents"), key)
+    return pii.replace_personal_data(_table(spark, root, "documents"), surrogate_key(spark))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates of the same type.
 
 E-mail and IP addresses, phone, card, account and social-security numbers, and names behind
-a title are found by pattern. Each distinct entity gets a surrogate derived from a secret
+a title are found by pattern. Where a text names a person with a title, the words of the name are
+replaced in all of that text, so that a later mention doesn't give the person away. Each distinct entity gets a surrogate derived from a secret
 key: digits for digits, letters for letters, a valid card number for a valid one, a name of
 the same gender, script and word count. The same entity gets the same surrogate in every
 document and in whatever format it is written, and two entities never share one:
@@ -21,29 +22,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 OCTET = r"(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Madame|Госпожа"
-MALE_TITLES = "Mr|Herr|Señor|Monsieur|Господин"
+FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Señora|Sra|Madame|Mme|Госпожа"
+MALE_TITLES = "Mr|Herr|Señor|Sr|Monsieur|Господин"
+OTHER_TITLES = "Dr|Prof|Professor|Доктор"
+TITLES = f"{FEMALE_TITLES}|{MALE_TITLES}|{OTHER_TITLES}"
+#: A word of a name: a hyphen or an apostrophe goes on only before a capital letter.
+NAME_WORD = r"\p{L}+(?:['-]\p{Lu}\p{L}*)*"
 #: Kind and pattern, the first that fits wins.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,6}\.\p{L}{2,24}",
     "ip": rf"(?<![0-9.])(?:{OCTET}\.){{3}}{OCTET}(?![0-9]|\.[0-9])",
+    "ipv6": r"(?<![\p{L}0-9:])(?=[0-9a-fA-F:]*[0-9])(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}0-9:])",
     "card": r"(?<![0-9+.,-])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])|(?<![0-9.(-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])",
+    "phone": r"\+[0-9](?:[ .()-]{0,2}[0-9]){7,14}(?![0-9])|(?<![0-9.(-])(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9-])|(?<![0-9.,] ?)[0-9]{3} [0-9]{3} [0-9]{4}(?! ?[0-9])",
     "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "account": r"(?<![\p{L}0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}0-9])",
-    "name": rf"(?<!\p{{L}})(?:{FEMALE_TITLES}|{MALE_TITLES})\.? \p{{Lu}}[\p{{L}}'-]{{1,30}}(?: \p{{Lu}}[\p{{L}}'-]{{1,30}}){{0,2}}",
+    "name": rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}[\p{{L}}'-]{{1,30}}(?: \p{{Lu}}[\p{{L}}'-]{{1,30}}){{0,2}}",
 }
 ENTITY = "|".join(PATTERNS.values())
-TITLE = rf"^(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+TITLE = rf"^(?:{TITLES})\.? "
 
-#: Given names by script and gender.
+#: Given names by script and gender; "n" fits any.
 GIVEN = {
     "latin": {
         "f": "Alice Bella Clara Diana Elena Flora Greta Helena Irene Julia Karla Laura Marta Nora Olivia Paula Rita Sofia Teresa Vera".split(),
+        "n": "Alex Andrea Charlie Chris Dominique Jamie Kim Luca Mika Noa Robin Sam Sascha Toni".split(),
         "m": "Adam Bruno Carl David Emil Felix Georg Hugo Ivan Jonas Kurt Leon Martin Nils Oscar Paul Ralf Simon Tomas Victor".split(),
     },
     "cyrillic": {
         "f": "Алиса Вера Галина Дарья Елена Ирина Марина Нина Ольга Софья".split(),
+        "n": "Саша Женя Валя Шура Слава".split(),
         "m": "Антон Борис Виктор Глеб Денис Иван Максим Олег Павел Роман".split(),
     },
 }
@@ -93,8 +101,8 @@ def _check_sum(digits: Column) -> Column:
 
 def may_hold_entities(text: Column) -> Column:
     """A cheap test that every text with an entity passes, so that most texts skip the patterns."""
-    hint = text.contains("@") | text.rlike(r"[0-9]{3}|[0-9]\.[0-9]{1,3}\.[0-9]|[0-9]{2}-[0-9]|\([0-9]{2}")
-    for title in f"{FEMALE_TITLES}|{MALE_TITLES}".split("|"):
+    hint = text.contains("@") | text.rlike(r"[0-9]{3}|[0-9]\.[0-9]{1,3}\.[0-9]|[0-9]{2}-[0-9]|\([0-9]{2}|\+[0-9]|[0-9a-fA-F]::?[0-9a-fA-F]{1,4}")
+    for title in TITLES.split("|"):
         hint = hint | text.contains(title)
     return hint
 
@@ -110,9 +118,9 @@ def kind_of(hit: Column) -> Column:
 def canonical(hit: Column, kind: Column) -> Column:
     """What all spellings of an entity share. Names keep their gender in front."""
     bare = F.regexp_replace(hit, TITLE, "")
-    gender = F.when(hit.rlike(f"^(?:{FEMALE_TITLES})"), "f").otherwise("m")
+    gender = F.when(hit.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "f").when(hit.rlike(rf"^(?:{MALE_TITLES})\.? "), "m").otherwise("n")
     return (
-        F.when(kind.isin("email", "ip"), F.lower(hit))
+        F.when(kind.isin("email", "ip", "ipv6"), F.lower(hit))
         .when(kind == "name", F.concat_ws(" ", gender, F.lower(bare)))
         .otherwise(F.upper(F.regexp_replace(hit, r"[^\p{L}0-9]", "")))
     )
@@ -126,6 +134,8 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
     # Addresses come from the reserved range, beyond a few attempts from any.
     first = F.when(attempt < 4, number(0) % 15 + 240).otherwise(number(0) % 223 + 1)
     ip = F.concat_ws(".", first.cast("string"), *[number(at).cast("string") for at in (4, 8, 12)])
+    # From the range of local addresses.
+    ipv6 = F.concat_ws(":", F.concat(F.lit("fd"), F.substring(own, 1, 2)), *[F.substring(own, 3 + 4 * n, 4) for n in range(7)])
     mail = F.concat(_reshape(F.substring_index(entity, "@", 1), own), F.lit("@"), _reshape(F.lit("aaaaaaa"), F.reverse(own)), F.lit(".example.com"))
     body = _reshape(entity, own)
     short = F.substring(body, F.lit(1), F.length(body) - 1)
@@ -136,7 +146,8 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
 
     def name(script: str) -> Column:
         words = F.slice(F.split(entity, " "), F.lit(2), F.size(F.split(entity, " ")) - 1)
-        given = F.when(entity.startswith("f "), _array(GIVEN[script]["f"])).otherwise(_array(GIVEN[script]["m"]))
+        names = {gender: _array(words) for gender, words in GIVEN[script].items()}
+        given = F.when(entity.startswith("f "), names["f"]).when(entity.startswith("m "), names["m"]).otherwise(names["n"])
         part = lambda d, at: F.concat(*[_pick(_array(parts), d, at + 3 * i) for i, parts in enumerate(SURNAME[script])])
         ending = F.lit("ова") if script == "cyrillic" else F.lit("")
         male = F.lit("ов") if script == "cyrillic" else F.lit("")
@@ -144,7 +155,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
         return F.array_join(F.transform(words, lambda w, i: F.when(i == F.size(words) - 1, last(digest(w))).otherwise(_pick(given, digest(w), 0))), " ")
 
     return (
-        F.when(kind == "ip", ip).when(kind == "email", mail).when(kind == "card", card).when(kind == "phone", phone)
+        F.when(kind == "ip", ip).when(kind == "ipv6", ipv6).when(kind == "email", mail).when(kind == "card", card).when(kind == "phone", phone)
         .when(kind == "account", account).when(kind == "social", body)
         .when(entity.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin"))
     )
@@ -156,7 +167,7 @@ def render(hit: Column, kind: Column, chosen: Column) -> Column:
     filled = F.array_join(
         F.transform(F.split(hit, ""), lambda c, i: F.when(c.rlike(r"[\p{L}0-9]"), F.substring(chosen, place(i), F.lit(1))).otherwise(c)), ""
     )
-    return F.when(kind.isin("email", "ip"), chosen).when(kind == "name", F.concat(F.regexp_extract(hit, TITLE, 0), chosen)).otherwise(filled)
+    return F.when(kind.isin("email", "ip", "ipv6"), chosen).when(kind == "name", F.concat(F.regexp_extract(hit, TITLE, 0), chosen)).otherwise(filled)
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -164,7 +175,7 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     waiting, settled, attempt = entities, None, 0
     while True:
         candidates = waiting.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), F.lit(attempt), key))
-        taken = entities.select("kind", F.regexp_replace("entity", "^[fm] ", "").alias("_low"))
+        taken = entities.select("kind", F.regexp_replace("entity", "^[fmn] ", "").alias("_low"))
         if settled is not None:
             taken = taken.unionByName(settled.select("kind", F.lower("surrogate").alias("_low")))
         first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("entity")) == 1
@@ -194,12 +205,21 @@ def replace_personal_data(df: DataFrame, key: str, text: str = "text", spread: s
     found = marked.where(has).select("_pii_key", F.explode(F.array_distinct(hits)).alias("hit"))
     found = found.withColumn("kind", kind_of(F.col("hit"))).withColumn("entity", canonical(F.col("hit"), F.col("kind"))).checkpoint()
     chosen = assign_surrogates(found.select("kind", "entity").distinct(), key)
-    per_text = (
-        found.join(chosen, ["kind", "entity"])
-        .select("_pii_key", F.struct("hit", render(F.col("hit"), F.col("kind"), F.col("surrogate")).alias("new")).alias("pair"))
-        .groupBy("_pii_key").agg(F.map_from_entries(F.collect_set("pair")).alias("_pii_new"))
-    )
+    news = found.join(chosen, ["kind", "entity"]).withColumn("new", render(F.col("hit"), F.col("kind"), F.col("surrogate"))).checkpoint()
+
+    def per_text(pairs: DataFrame, name: str) -> DataFrame:
+        return pairs.groupBy("_pii_key").agg(F.map_from_entries(F.collect_set(F.struct("hit", "new"))).alias(name))
+
+    # Words of the names in a text, each with one surrogate there.
+    bare = lambda c: F.split(F.regexp_replace(c, TITLE, ""), " ")
+    words = news.where("kind = 'name'").select("_pii_key", F.explode(F.arrays_zip(bare(F.col("hit")).alias("hit"), bare(F.col("new")).alias("new"))).alias("pair"))
+    words = words.select("_pii_key", "pair.*").groupBy("_pii_key", "hit").agg(F.min("new").alias("new"))
+    whole = per_text(news, "_pii_new").join(per_text(words, "_pii_words"), "_pii_key", "left")
+
     pieces = F.arrays_zip(F.split(F.col(text), ENTITY).alias("gap"), hits.alias("hit"))
-    rebuilt = F.array_join(F.transform(pieces, lambda p: F.concat(p["gap"], F.coalesce(F.element_at("_pii_new", p["hit"]), F.lit("")))), "")
-    changed = marked.where(has).join(per_text, "_pii_key").withColumn(text, rebuilt)
+    parts = lambda gap: F.regexp_extract_all(gap, F.lit(rf"{NAME_WORD}|[^\p{{L}}]+"), F.lit(0))
+    renamed = lambda gap: F.array_join(F.transform(parts(gap), lambda w: F.coalesce(F.element_at("_pii_words", w), w)), "")
+    gap = lambda p: F.when(F.col("_pii_words").isNull(), p["gap"]).otherwise(renamed(p["gap"]))
+    rebuilt = F.array_join(F.transform(pieces, lambda p: F.concat(gap(p), F.coalesce(F.element_at("_pii_new", p["hit"]), F.lit("")))), "")
+    changed = marked.where(has).join(whole, "_pii_key").withColumn(text, rebuilt)
     return changed.select(*df.columns).unionByName(df.where(~has | F.col(text).isNull()))

@@ -26,6 +26,9 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 ASSIGN_LEAST = 6
 
+#: Matches whose places are added up at once.
+BLOCK = 256
+
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Least entropy in bits of a 20-character window, by character class. Twenty random
@@ -44,17 +47,20 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, keep=None) -> Colum
     sizes = F.transform(F.arrays_zip(F.split(text, pattern).alias("gap"), matches.alias("hit")), lambda p: F.struct(F.length(p["gap"]).alias("gap"), p["hit"].alias("hit")))
     empty = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,match:string>>")
     start = lambda state, p: (state["at"] + p["gap"]).cast("int")
-    found = F.aggregate(
-        F.filter(sizes, lambda p: p["hit"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda state, p: F.struct(
-            (start(state, p) + F.length(p["hit"])).cast("int").alias("at"),
-            F.concat(
-                state["found"],
-                F.array(F.struct(start(state, p).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), (start(state, p) + F.length(p["hit"])).cast("int").alias("end"), p["hit"].alias("match"))),
-            ).alias("found"),
-        ),
-    )["found"]
+    end = lambda state, p: (start(state, p) + F.length(p["hit"])).cast("int")
+    span = lambda state, p: F.struct(start(state, p).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end(state, p).alias("end"), p["hit"].alias("match"))
+    add = lambda state, p: F.struct(end(state, p).alias("at"), F.concat(state["found"], F.array(span(state, p))).alias("found"))
+    after = lambda at: F.struct(at.cast("int").alias("at"), empty.alias("found"))
+
+    def placed(pairs: Column) -> Column:
+        """Adding to a list copies it, so matches are added in blocks, and the blocks joined once."""
+        numbers = F.sequence(F.lit(0), F.floor(F.greatest(F.size(pairs) - 1, F.lit(0)) / BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda n: F.slice(pairs, n * BLOCK + 1, F.lit(BLOCK)))
+        one = lambda done, block: F.concat(done, F.array(F.aggregate(block, after(F.element_at(done, -1)["at"]), add)))
+        return F.flatten(F.transform(F.aggregate(blocks, F.array(after(F.lit(0))), one), lambda done: done["found"]))
+
+    # Bound by a lambda, the pairs are taken from the text once and not once a block.
+    found = F.transform(F.array(F.filter(sizes, lambda p: p["hit"].isNotNull())), placed)[0]
     found = F.filter(found, keep) if keep else found
     return F.when(text.rlike(pattern), found).otherwise(empty)
 

@@ -12,7 +12,7 @@ until none can improve the neighbours found; the result equals a full comparison
 
 At most ``EXAMPLES`` labelled texts are used, chosen by a hash of their id, and ``TERMS``
 terms, the most telling ones. So the index has a fixed size at any data size, and documents
-are only scanned. Near copies among the examples count once.
+are only scanned. Equal texts among the examples count once.
 
 Defined results: null and empty texts, and texts without any marked term, have no neighbours
 and get the score of such examples. Without toxic examples every score is 0. Input columns
@@ -158,14 +158,14 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def labelled_examples(documents: DataFrame, labels: DataFrame, doc_id: str, text: str, label: str) -> DataFrame:
-    """At most about ``EXAMPLES`` rows ``(id, text, toxic)``, one of several near copies."""
+    """At most about ``EXAMPLES`` rows ``(id, text, toxic)``, each text once.
+
+    Of equal texts the one with the smallest id stays; an id labelled both ways is toxic."""
     labels = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("toxic"))
     share = min(1.0, EXAMPLES / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["id"])
-    texts = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    # Texts with the same few smallest word hashes are near copies.
-    words = F.array_distinct(F.transform(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"), lambda w: F.xxhash64(w)))
-    return texts.withColumn("copy_key", F.slice(F.array_sort(words), 1, 4)).dropDuplicates(["copy_key"]).drop("copy_key").checkpoint()
+    chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)).groupBy("id").agg(F.max("toxic").alias("toxic"))
+    texts = documents.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+    return texts.groupBy(F.sha2("text", 256)).agg(F.min(F.struct("id", "text", "toxic")).alias("row")).select("row.*").checkpoint()
 
 
 def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ExampleIndex:
