@@ -20,14 +20,16 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the nearest labelled examples call toxic."""
     labels = spark.read.parquet(f"{root}/labels.parquet").where(~jobs.held_out(F.col("doc_id")))
     index = toxicity.fit(docs, labels)
-    return toxicity.score(docs, index).where(F.col("score") < jobs.TOXIC_FROM).select(*docs.columns)
+    # Packed, the documents' own columns can't clash with those of the score.
+    packed = docs.select("text", F.struct(*docs.columns).alias("document"))
+    return toxicity.score(packed, index).where(F.col("score") < jobs.TOXIC_FROM).select("document.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one row of each group of near copies, one with the smallest id.
 
     Of several rows with that id, the one with the smallest row key stays; of rows that also
-    repeat the text, the smallest by all columns in their order."""
+    repeat the text, the first by all columns, written as text."""
     rows = near_duplicates.group_near_duplicates(docs).checkpoint()
     first = rows.where("kept").groupBy("group_key", "doc_id", "row_key").agg(F.count(F.lit(1)).alias("held"))
     # Most groups have a single row with the smallest id, which stays where it is.
@@ -37,8 +39,9 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
     own_key = near_duplicates.row_key(F.col("doc_id"), F.col("text"))
     same = (own_key == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))
     single = docs.join(keys(rows.where("NOT kept")).unionByName(keys(tied)), same, "left_anti")
+    row = F.struct(*docs.columns)
     repeated = docs.join(keys(tied.where("row_key = chosen")), same, "left_semi")
-    return single.unionByName(repeated.groupBy("doc_id", own_key).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return single.unionByName(repeated.groupBy("doc_id", own_key).agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,7 +53,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replaces personal data by surrogates and brings ``n_chars`` up to date."""
-    clean = pii.replace_personal_data(docs, jobs.SURROGATE_KEY)
+    clean = pii.replace_personal_data(docs, jobs.surrogate_key(spark))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
