@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coopaudit.plans import (
     arrears_reports,
+    balance_reports,
     card_reports,
     case_list,
     delinquency,
@@ -376,3 +377,19 @@ def last_deposit_before_arrears(spark: SparkSession, root: str) -> DataFrame:
 
 def export_differences(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_differences(tables(spark, root))
+
+
+def arrears_survival(spark: SparkSession, root: str) -> DataFrame:
+    return arrears_reports.arrears_survival(tables(spark, root))
+
+
+def arrears_deductions(spark: SparkSession, root: str) -> DataFrame:
+    return arrears_reports.arrears_deductions(tables(spark, root))
+
+
+def account_month_balances(spark: SparkSession, root: str) -> DataFrame:
+    return balance_reports.account_month_balances(tables(spark, root))
+
+
+def first_digit_review(spark: SparkSession, root: str) -> DataFrame:
+    return balance_reports.first_digit_review(tables(spark, root))
