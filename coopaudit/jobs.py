@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from coopaudit.plans import (
+    account_flows,
     arrears_reports,
     balance_reports,
     card_reports,
@@ -27,6 +28,7 @@ from coopaudit.plans import (
     ledger_reports,
     loan_reports,
     member_reports,
+    monthly_run,
     movement_reports,
     new_member_reports,
     onboarding_reviews,
@@ -393,3 +395,15 @@ def account_month_balances(spark: SparkSession, root: str) -> DataFrame:
 
 def first_digit_review(spark: SparkSession, root: str) -> DataFrame:
     return balance_reports.first_digit_review(tables(spark, root))
+
+
+def account_change_points(spark: SparkSession, root: str) -> DataFrame:
+    return account_flows.account_change_points(tables(spark, root))
+
+
+def monthly_review_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole run in a folder of its own, so that it shows these exports alone."""
+    root = root.rstrip("/")
+    folder = work_folder(spark, root, "monthly_review", uuid.uuid4().hex)
+    exports = {"movements": f"{root}/movements.parquet", "ledger_lines": f"{root}/ledger_lines.parquet"}
+    return monthly_run.monthly_review_run(tables(spark, root), exports, folder)

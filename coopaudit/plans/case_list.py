@@ -24,31 +24,42 @@ FINDINGS_BY_MEMBER = (
 )
 
 
-def findings_by_member(t: Tables) -> DataFrame:
-    """One row per member with a finding: how many findings there are and which reviews
-    made them. Findings on an account belong to the account's member."""
-    by_account = {
+def review_findings(t: Tables) -> dict[str, DataFrame]:
+    """The findings of each review; those on an account carry its ``account_id``, the others a
+    ``member_id``."""
+    return {
         "movement_exceptions": movement_exceptions(t),
         "pending_or_unfunded_accounts": pending_or_unfunded_accounts(t),
         "plan_payment_status": plan_payment_status(t).where(F.col("plan_status") == config.PLAN_IN_ARREARS),
-    }
-    by_member = {
         "onboarding_exceptions": onboarding_exceptions(t),
         "loan_leverage_breaches": loan_leverage_breaches(t),
         "minimum_contribution_check": minimum_contribution_check(t).where("below_minimum"),
     }
 
-    def counted(reviews: dict[str, DataFrame], key: str) -> DataFrame:
-        found = [rows.select(key, F.lit(name).alias("review")) for name, rows in reviews.items()]
+
+ON_ACCOUNTS = ("movement_exceptions", "pending_or_unfunded_accounts", "plan_payment_status")
+
+
+def gather_by_member(t: Tables, reviews: dict[str, DataFrame]) -> DataFrame:
+    """One row per member with a finding in ``reviews``. Findings on an account belong to the
+    account's member."""
+
+    def counted(names: list[str], key: str) -> DataFrame:
+        found = [reviews[name].select(key, F.lit(name).alias("review")) for name in names]
         return reduce(DataFrame.unionByName, found).groupBy(key, "review").agg(F.count(F.lit(1)).alias("findings"))
 
     owners = t.deposit_accounts.select("account_id", "member_id")
-    findings = counted(by_account, "account_id").join(owners, "account_id", "left").drop("account_id").unionByName(
-        counted(by_member, "member_id")
-    )
+    by_account = counted([n for n in reviews if n in ON_ACCOUNTS], "account_id").join(owners, "account_id", "left").drop("account_id")
+    findings = by_account.unionByName(counted([n for n in reviews if n not in ON_ACCOUNTS], "member_id"))
     rows = (
         findings.groupBy("member_id")
         .agg(F.sum("findings").alias("finding_count"), F.sort_array(F.collect_set("review")).alias("reviews"))
         .join(t.members.select("member_id", "identification", "full_name"), "member_id", "left")
     )
     return conform(rows, FINDINGS_BY_MEMBER)
+
+
+def findings_by_member(t: Tables) -> DataFrame:
+    """One row per member with a finding: how many findings there are and which reviews made
+    them."""
+    return gather_by_member(t, review_findings(t))

@@ -94,9 +94,10 @@ class Tables:
             self._frames[name] = frame
         return frame
 
-    def with_table(self, name: str, frame: DataFrame) -> "Tables":
-        """A copy of this catalog with ``name`` replaced by ``frame``."""
-        copy = Tables(self.spark, self._loader, self.unique)
+    def with_table(self, name: str, frame: DataFrame, unique: bool = False) -> "Tables":
+        """A copy of this catalog with ``name`` replaced by ``frame``, which holds each key once if
+        ``unique``."""
+        copy = Tables(self.spark, self._loader, self.unique | {name} if unique else self.unique)
         copy._frames = {**self._frames, name: frame}
         return copy
 
