@@ -34,6 +34,7 @@ from coopaudit.plans import (
     onboarding_reviews,
     reconciliations,
     review_bundle,
+    third_party_influence as influence,
     views,
 )
 from coopaudit.sources import Tables
@@ -407,3 +408,7 @@ def monthly_review_run(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, root, "monthly_review", uuid.uuid4().hex)
     exports = {"movements": f"{root}/movements.parquet", "ledger_lines": f"{root}/ledger_lines.parquet"}
     return monthly_run.monthly_review_run(tables(spark, root), exports, folder)
+
+
+def third_party_influence(spark: SparkSession, root: str) -> DataFrame:
+    return influence.third_party_influence(tables(spark, root))

@@ -238,15 +238,20 @@ def branch_hierarchy_rollup(t: Tables) -> DataFrame:
 THIRD_PARTY_LINK_GROUPS = "identification string, group_id string, group_size bigint"
 
 
-def third_party_link_groups(t: Tables) -> DataFrame:
-    """People linked through term deposits — the holder and each listed third party — grouped
-    into connected groups; the group is named after its numerically smallest ID."""
-    links = (
+def third_party_links(t: Tables) -> DataFrame:
+    """``(src, dst)``: the holder of a deposit and each third party listed on it, by normalized ID."""
+    return (
         t.deposit_accounts.where(F.col("third_party_ids").isNotNull())
         .select("member_id", F.explode(non_empty_items(F.col("third_party_ids"))).alias("item"))
         .join(t.members.select("member_id", "identification"), "member_id")
         .select(normalize_id("identification").alias("src"), normalize_id("item").alias("dst"))
     )
+
+
+def third_party_link_groups(t: Tables) -> DataFrame:
+    """People linked through term deposits — the holder and each listed third party — grouped
+    into connected groups; the group is named after its numerically smallest ID."""
+    links = third_party_links(t)
     groups = component_sizes(connected_components(links, "src", "dst", order_key=id_sort_key))
     rows = groups.where(F.col("component_size") >= 2).select(
         F.col("node").alias("identification"), F.col("component").alias("group_id"), F.col("component_size").alias("group_size")
