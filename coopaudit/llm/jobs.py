@@ -102,7 +102,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def toxicity_index(spark: SparkSession, root: str) -> toxicity.ExampleIndex:
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
     """The labelled examples of ``documents``, without those held out."""
     labels = _table(spark, root, "labels")
     return toxicity.fit(_table(spark, root, "documents"), labels.where(~held_out(F.col("doc_id"))))
@@ -111,7 +111,7 @@ def toxicity_index(spark: SparkSession, root: str) -> toxicity.ExampleIndex:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every document for toxicity, with the nearest examples as evidence."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.score(documents, toxicity_index(spark, root)).select(
+    return toxicity.score(documents, toxicity_model(spark, root)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "neighbours", "marked_terms",
     )
 

@@ -1,20 +1,21 @@
 """Toxicity of texts from their nearest labelled examples.
 
-Texts become TF-IDF vectors over the terms that mark toxic examples: words, and word
-beginnings, which also catch unseen endings of a marked stem. The nearest examples by exact
-cosine vote, each with its similarity as weight, and a logistic curve fitted on the examples
+Texts become TF-IDF vectors over all words of the examples, and over the word beginnings that
+mark toxic examples, which also catch unseen endings of a marked stem. Terms that mark toxic
+examples weigh in full, all others ``PLAIN`` of that. The nearest examples by exact cosine
+vote, each with its similarity as weight, and a logistic curve fitted on the examples
 themselves (each scored without its own vote) turns votes into probabilities. The nearest
 examples and the marked terms come along as evidence.
 
 Examples lie in an inverted index cut into blocks. The largest weight of every term in every
-block bounds the similarity a block can offer, so blocks are read from the best bound down
-until none can improve the neighbours found; the result equals a full comparison.
+block bounds the similarity a block can offer, so only blocks that can improve the neighbours
+found in the most promising ones are read; the result equals a full comparison.
 
-At most ``EXAMPLES`` labelled texts are used, chosen by a hash of their id, and ``TERMS``
-terms, the most telling ones. So the index has a fixed size at any data size, and documents
-are only scanned. Equal texts among the examples count once.
+At most about ``EXAMPLES`` labelled texts are used, chosen by a hash of their id, and ``TERMS``
+marked terms, the most telling ones. So the index has a bounded number of texts at any data
+size, and documents are only scanned. Equal texts among the examples count once.
 
-Defined results: null and empty texts, and texts without any marked term, have no neighbours
+Defined results: null and empty texts, and texts without any known word, have no neighbours
 and get the score of such examples. Without toxic examples every score is 0. Input columns
 are kept; the new ones replace columns of the same name.
 """
@@ -24,9 +25,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +42,10 @@ BEGINNINGS = (4, 5, 6)
 #: Least log-likelihood ratio and lift of a term in toxic against clean examples.
 LEAST_RATIO = 16.0
 LEAST_LIFT = 4.0
+#: Weight of a term that marks nothing, against one that marks toxic examples.
+PLAIN = 0.3
+#: Blocks that are read first; their neighbours decide which others are worth reading.
+FIRST_BLOCKS = 4
 #: Similarity that stands against the votes, so that few faint neighbours decide nothing.
 DOUBT = 1.0
 
@@ -55,51 +63,91 @@ def terms_of(text: str | None) -> Counter:
     return terms
 
 
+def compared_terms(text: str | None, marked: dict[str, int]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Keys and counts of all words and of the marked beginnings, and the marked terms."""
+    counts = Counter(WORD.findall((text or "").lower()))
+    beginnings: Counter = Counter()
+    for word, count in counts.items():
+        for size in BEGINNINGS:
+            if len(word) > size and word[:size] + "*" in marked:
+                beginnings[word[:size] + "*"] += count
+    counts.update(beginnings)
+    keys = hash_array(np.array(list(counts), object), categorize=False) if counts else np.empty(0, np.uint64)
+    return keys, np.fromiter(counts.values(), np.int32, len(counts)), [term for term in counts if term in marked]
+
+
+def _runs(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the given ranges, one range after the other, and the range of each."""
+    sizes = end - start
+    owner = np.repeat(np.arange(len(start)), sizes)
+    return np.arange(len(owner)) + (start - np.cumsum(sizes) + sizes)[owner], owner
+
+
 class ExampleIndex:
-    """Block-max inverted index over labelled examples ``(id, toxic, {term: count})``."""
-
-    def __init__(self, vocabulary: dict[str, float], examples: list[tuple], unmarked: tuple[int, int]):
-        self.number = {term: n for n, term in enumerate(vocabulary)}
-        self.idf = np.array(list(vocabulary.values()))
-        rows = [(i, toxic, *self.vector({self.number[t]: c for t, c in terms.items()})) for i, toxic, terms in examples]
-        # Examples that share their strongest term lie together: their block bounds stay tight.
-        rows.sort(key=lambda r: (int(r[2][np.argmax(r[3])]), r[1], r[0]))
-        self.ids = [r[0] for r in rows]
-        self.toxic = np.array([r[1] for r in rows], float)
-        self.vectors = [(r[2], r[3]) for r in rows]
-        blocks = len(rows) // BLOCK + 1
-        held = np.concatenate([np.full(len(r[2]), n) for n, r in enumerate(rows)]) if rows else np.empty(0, int)
-        term = np.concatenate([r[2] for r in rows]) if rows else np.empty(0, int)
-        weight = np.concatenate([r[3] for r in rows]) if rows else np.empty(0)
+    """Block-max inverted index over labelled examples ``(id, toxic, keys, counts)``.
+
+    ``marked`` maps the terms that mark toxic examples to their rank."""
+
+    def __init__(self, marked: dict[str, int], examples: list[tuple]):
+        self.marked, n = marked, len(examples)
+        sizes = np.array([len(e[2]) for e in examples], int)
+        keys = np.concatenate([e[2] for e in examples]) if n else np.empty(0, np.uint64)
+        self.keys, term, held_by = np.unique(keys, return_inverse=True, return_counts=True)
+        telling = np.isin(self.keys, hash_array(np.array(list(marked), object), categorize=False)) if marked else np.zeros(len(self.keys), bool)
+        self.idf = ((np.log((1 + n) / (1 + held_by)) + 1) * np.where(telling, 1, PLAIN)).astype(np.float32)
+        example = np.repeat(np.arange(n), sizes)
+        weight = (1 + np.log(np.concatenate([e[3] for e in examples]) if n else np.empty(0))) * self.idf[term]
+        weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
+
+        # Examples that share their strongest frequent term lie together, for tight bounds.
+        frequent = np.flatnonzero(held_by[term] >= BLOCK)
+        frequent = frequent[np.lexsort((weight[frequent], example[frequent]))]
+        strongest = np.full(n, -1)
+        strongest[example[frequent]] = term[frequent]
+        order = np.lexsort((np.arange(n), strongest))
+        place = np.empty(n, int)
+        place[order] = np.arange(n)
+        self.ids = [examples[i][0] for i in order]
+        self.toxic = np.array([examples[i][1] for i in order], float)
+        self.blocks = n // BLOCK + 1
+
+        held = place[example]
         order = np.lexsort((held, term))
-        self.held, self.weight = held[order], weight[order]
-        edges = np.arange(len(vocabulary) * blocks + 1)
-        self.start = np.searchsorted(term[order] * blocks + self.held // BLOCK, edges)
-        self.most = np.zeros(len(vocabulary) * blocks)
-        np.maximum.at(self.most, term * blocks + held // BLOCK, weight)
-        self.most, self.blocks = self.most.reshape(-1, blocks), blocks
-        self.curve = self._calibrate(unmarked)
-
-    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.fromiter(sorted(counts), int, len(counts))
-        weights = (1 + np.log([counts[t] for t in terms])) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> list[tuple[float, int]]:
-        """``(similarity, example)`` of the nearest examples, the best first."""
-        bounds = weights @ self.most[terms]
+        self.held, self.weight = held[order].astype(np.int32), weight[order].astype(np.float32)
+        # One entry per term and block in which it occurs: where it starts, and its largest weight.
+        entry = term[order] * self.blocks + self.held // BLOCK
+        first = np.flatnonzero(np.diff(entry, prepend=-1))
+        self.entry_start = np.append(first, len(entry)).astype(np.int32)
+        self.entry_block = (entry[first] % self.blocks).astype(np.int32)
+        self.entry_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.term_start = np.searchsorted(entry[first], np.arange(len(self.keys) + 1) * self.blocks).astype(np.int32)
+
+    def vector(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Known terms and their weights, as a vector of length 1."""
+        terms = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        known = self.keys[terms] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        terms = terms[known]
+        weights = (1 + np.log(counts[known])) * self.idf[terms]
+        return terms, weights / (np.linalg.norm(weights) or 1)
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, without: object = None) -> list[tuple[float, int]]:
+        """``(similarity, example)`` of the nearest examples but the one with id ``without``."""
+        entries, owner = _runs(self.term_start[terms], self.term_start[terms + 1])
+        block, weights = self.entry_block[entries], weights[owner]
+        bounds = np.bincount(block, weights * self.entry_most[entries], self.blocks)
+        first = np.zeros(self.blocks, bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
         found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(found) == NEIGHBOURS and bounds[block] < found[-1][0]:
-                break
-            low = block * BLOCK
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.start[term * self.blocks + block], self.start[term * self.blocks + block + 1]
-                scores[self.held[a:b] - low] += weight * self.weight[a:b]
-            if 0 <= without - low < BLOCK:
-                scores[without - low] = 0
-            found += [(float(scores[n]), int(low + n)) for n in np.flatnonzero(scores)]
+        for chosen in (first, ~first):
+            if len(found) == NEIGHBOURS:
+                chosen = chosen & (bounds >= found[-1][0] - 1e-6)
+            read = chosen[block]
+            at, of = _runs(self.entry_start[entries[read]], self.entry_start[entries[read] + 1])
+            scores = np.bincount(self.held[at], weights[read][of] * self.weight[at], len(self.ids))
+            likely = np.flatnonzero(scores)
+            if len(likely) > NEIGHBOURS + 1:
+                likely = likely[scores[likely] >= np.partition(scores[likely], -NEIGHBOURS - 1)[-NEIGHBOURS - 1]]
+            found += [(float(scores[n]), int(n)) for n in likely if without is None or self.ids[n] != without]
             found = sorted(found, key=lambda f: (-f[0], f[1]))[:NEIGHBOURS]
         return found
 
@@ -107,37 +155,27 @@ class ExampleIndex:
         """Share of the toxic neighbours, weighted by similarity, 0 to 1."""
         return sum(s * self.toxic[n] for s, n in found) / (DOUBT + sum(s for s, _ in found))
 
-    def _calibrate(self, unmarked: tuple[int, int]) -> tuple[float, float]:
-        """Slope and offset of the logistic curve, by Newton's method with a slight prior.
-
-        ``unmarked`` counts the clean and toxic examples without any marked term."""
-        votes = [self.vote(self.nearest(*v, without=n)) for n, v in enumerate(self.vectors)]
-        x = np.array([*votes, 0.0, 0.0, 0.0, 1.0])
-        y = np.array([*self.toxic, 0.0, 1.0, 0.0, 1.0])
-        mass = np.array([*np.ones(len(votes)), *unmarked, 1.0, 1.0], float)
-        design, at = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-design @ at))
-            slope = design.T @ (mass * (y - p)) - 0.01 * at
-            bend = (design * (mass * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
-            step = np.linalg.solve(bend, slope)
-            at = at + np.clip(step, -5, 5)
-            if np.abs(step).max() < 1e-6:
-                break
-        return float(at[0]), float(at[1])
-
-    def score(self, text: str | None) -> tuple[float, list, list[str]]:
+    def score(self, text: str | None, curve: tuple[float, float]) -> tuple[float, list, list[str]]:
         """Probability of the toxic label, ids of the nearest examples, marked terms."""
-        number, counts = self.number, {}
-        for word, count in Counter(WORD.findall((text or "").lower())).items():
-            for term in (word, *[word[:size] + "*" for size in BEGINNINGS if len(word) > size]):
-                if term in number:
-                    counts[number[term]] = counts.get(number[term], 0) + count
-        found = self.nearest(*self.vector(counts)) if counts else []
-        slope, offset = self.curve
-        chance = 1 / (1 + np.exp(-(slope * self.vote(found) + offset)))
-        names = list(number) if counts else []
-        return float(chance), [self.ids[n] for _, n in found[:5]], [names[t] for t in sorted(counts, key=lambda t: -self.idf[t])[:5]]
+        keys, counts, marked = compared_terms(text, self.marked)
+        found = self.nearest(*self.vector(keys, counts))
+        chance = 1 / (1 + np.exp(-(curve[0] * self.vote(found) + curve[1])))
+        return float(chance), [self.ids[n] for _, n in found[:5]], sorted(marked, key=self.marked.get)[:5]
+
+
+def calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve, by Newton's method with a slight prior."""
+    x, y = np.array([*votes, 0.0, 1.0]), np.array([*toxic, 0.0, 1.0])
+    design, at = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ at))
+        slope = design.T @ (y - p) - 0.01 * at
+        bend = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
+        step = np.linalg.solve(bend, slope)
+        at = at + np.clip(step, -5, 5)
+        if np.abs(step).max() < 1e-6:
+            break
+    return float(at[0]), float(at[1])
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,13 +206,22 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, doc_id: str, text
     return texts.groupBy(F.sha2("text", 256)).agg(F.min(F.struct("id", "text", "toxic")).alias("row")).select("row.*").checkpoint()
 
 
-def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ExampleIndex:
-    """The example index for the labelled rows of ``documents``."""
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The examples, as sent to the executors, and the curve that turns votes into chances."""
+
+    index: Broadcast
+    curve: tuple[float, float]
+
+
+def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
+    """Index the labelled rows of ``documents`` and calibrate their votes."""
+    context = documents.sparkSession.sparkContext
     examples = labelled_examples(documents, labels, doc_id, text, label)
     held = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     clean, toxic = held.get(0, 0), held.get(1, 0)
     if not toxic:
-        return ExampleIndex({}, [], (clean, 0))
+        return ToxicityModel(context.broadcast(ExampleIndex({}, [])), (0.0, -np.inf))
     a, b = F.col("toxic").cast("double"), F.col("clean").cast("double")
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     rate = (a + b) / (clean + toxic)
@@ -185,29 +232,40 @@ def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
         .where((a > 1) & (a * (clean + 1) >= LEAST_LIFT * (b + 0.5) * toxic)).withColumn("ratio", ratio)
         .where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "term").limit(TERMS).collect()
     )
-    vocabulary = {r["term"]: float(np.log((1 + clean + toxic) / (1 + r["clean"] + r["toxic"])) + 1) for r in telling}
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    marked = {r["term"]: rank for rank, r in enumerate(telling)}
 
-    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [{t: c for t, c in terms_of(x).items() if t in shared.value} for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("toxic"), pa.array([list(f.items()) for f in found], pa.map_(pa.string(), pa.int32()))], ["id", "toxic", "terms"]
-            )
+            rows = [compared_terms(x, marked)[:2] for x in batch.column("text").to_pylist()]
+            sides = [pa.array([row[side].tobytes() for row in rows], pa.binary()) for side in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("toxic"), *sides], ["id", "toxic", "keys", "counts"])
 
     id_type = examples.schema["id"].dataType.simpleString()
-    rows = examples.mapInArrow(marked, f"id {id_type}, toxic int, terms map<string,int>").collect()
-    bare = Counter(r["toxic"] for r in rows if not r["terms"])
-    return ExampleIndex(vocabulary, [(r["id"], r["toxic"], r["terms"]) for r in rows if r["terms"]], (bare[0], bare[1]))
+    vectors = examples.mapInArrow(packed, f"id {id_type}, toxic int, keys binary, counts binary").checkpoint()
+    rows = vectors.orderBy("id").toArrow().to_pylist()
+    unpacked = [(r["id"], r["toxic"], np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["counts"], np.int32)) for r in rows]
+    index = context.broadcast(ExampleIndex(marked, [r for r in unpacked if len(r[2])]))
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("id", "keys", "counts"))):
+                vector = index.value.vector(np.frombuffer(keys, np.uint64), np.frombuffer(counts, np.int32))
+                found.append(index.value.vote(index.value.nearest(*vector, without=i)))
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column("toxic")], ["vote", "toxic"])
+
+    voted = vectors.repartition(context.defaultParallelism).mapInArrow(votes, "vote double, toxic int").toArrow()
+    order = np.lexsort((voted["toxic"].to_numpy(), voted["vote"].to_numpy()))
+    return ToxicityModel(index, calibrate(voted["vote"].to_numpy()[order], voted["toxic"].to_numpy()[order]))
 
 
-def score(df: DataFrame, index: ExampleIndex, text: str = "text") -> DataFrame:
+def score(df: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Add ``score`` (0 to 1), ``neighbours`` (ids as text) and ``marked_terms``."""
-    shared = df.sparkSession.sparkContext.broadcast(index)
+    index, curve = model.index, model.curve
 
     @F.arrow_udf("struct<score:double,neighbours:array<string>,marked_terms:array<string>>")
     def scored(texts: pa.Array) -> pa.Array:
-        rows = [shared.value.score(t) for t in texts.to_pylist()]
+        rows = [index.value.score(t, curve) for t in texts.to_pylist()]
         return pa.StructArray.from_arrays(
             [pa.array([r[0] for r in rows], pa.float64()), pa.array([[str(i) for i in r[1]] for r in rows], pa.list_(pa.string())), pa.array([r[2] for r in rows], pa.list_(pa.string()))],
             ["score", "neighbours", "marked_terms"],
