@@ -7,15 +7,17 @@ vote, each with its similarity as weight, and a logistic curve fitted on the exa
 themselves (each scored without its own vote) turns votes into probabilities. The nearest
 examples and the marked terms come along as evidence.
 
-Examples lie in an inverted index cut into blocks. The largest weight of every term in every
-block bounds the similarity a block can offer, so only blocks that can improve the neighbours
-found in the most promising ones are read; the result equals a full comparison.
+Neighbours have a cosine of ``LEAST_COSINE`` or more. Examples lie in an inverted index cut into
+blocks. The largest weight of every term in every block bounds the similarity a block can offer,
+so only blocks that can hold a neighbour are read. Common terms, which most texts share, have no
+entries there; they are compared for the few examples that can still reach the least cosine.
+The result equals a full comparison.
 
 At most about ``EXAMPLES`` labelled texts are used, chosen by a hash of their id, and ``TERMS``
 marked terms, the most telling ones. So the index has a bounded number of texts at any data
 size, and documents are only scanned. Equal texts among the examples count once.
 
-Defined results: null and empty texts, and texts without any known word, have no neighbours
+Defined results: null and empty texts, and texts unlike every example, have no neighbours
 and get the score of such examples. Without toxic examples every score is 0. Input columns
 are kept; the new ones replace columns of the same name.
 """
@@ -26,6 +28,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +47,12 @@ LEAST_RATIO = 16.0
 LEAST_LIFT = 4.0
 #: Weight of a term that marks nothing, against one that marks toxic examples.
 PLAIN = 0.3
-#: Blocks that are read first; their neighbours decide which others are worth reading.
-FIRST_BLOCKS = 4
+#: Least similarity of a neighbour; fainter ones only share everyday words.
+LEAST_COSINE = 0.3
+#: Share of the examples from which a term is common and stays out of the inverted index.
+COMMON = 0.05
+#: Covers the rounding of single-precision weights in bounds.
+ROUNDING = 1e-5
 #: Similarity that stands against the votes, so that few faint neighbours decide nothing.
 DOUBT = 1.0
 
@@ -84,20 +91,25 @@ def _runs(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ExampleIndex:
-    """Block-max inverted index over labelled examples ``(id, toxic, keys, counts)``.
-
-    ``marked`` maps the terms that mark toxic examples to their rank."""
-
-    def __init__(self, marked: dict[str, int], examples: list[tuple]):
-        self.marked, n = marked, len(examples)
-        sizes = np.array([len(e[2]) for e in examples], int)
-        keys = np.concatenate([e[2] for e in examples]) if n else np.empty(0, np.uint64)
-        self.keys, term, held_by = np.unique(keys, return_inverse=True, return_counts=True)
-        telling = np.isin(self.keys, hash_array(np.array(list(marked), object), categorize=False)) if marked else np.zeros(len(self.keys), bool)
+    """Block-max inverted index over labelled examples, and their common terms by example.
+
+    ``sizes`` counts the terms of each example; their keys and counts follow each other in
+    ``keys`` and ``counts``. ``marked`` maps the terms that mark toxic examples to their rank."""
+
+    def __init__(self, marked: dict[str, int], ids: list, toxic: np.ndarray, sizes: np.ndarray, keys: np.ndarray, counts: np.ndarray):
+        self.marked, n = marked, len(ids)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        self.keys, term = keys[new], np.cumsum(new, dtype=np.int32) - 1
+        held_by = np.bincount(term, minlength=len(self.keys))
+        telling = np.isin(self.keys, hash_array(np.array(list(marked), object), categorize=False)) if marked else False
         self.idf = ((np.log((1 + n) / (1 + held_by)) + 1) * np.where(telling, 1, PLAIN)).astype(np.float32)
-        example = np.repeat(np.arange(n), sizes)
-        weight = (1 + np.log(np.concatenate([e[3] for e in examples]) if n else np.empty(0))) * self.idf[term]
-        weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
+        example = np.repeat(np.arange(n, dtype=np.int32), sizes)[order]
+        weight = (1 + np.log(counts[order], dtype=np.float32)) * self.idf[term]
+        weight /= np.sqrt(np.bincount(example, weight * weight, n)).astype(np.float32)[example]
+        del keys, order, new
 
         # Examples that share their strongest frequent term lie together, for tight bounds.
         frequent = np.flatnonzero(held_by[term] >= BLOCK)
@@ -105,51 +117,68 @@ class ExampleIndex:
         strongest = np.full(n, -1)
         strongest[example[frequent]] = term[frequent]
         order = np.lexsort((np.arange(n), strongest))
-        place = np.empty(n, int)
+        self.ids, self.toxic = [ids[i] for i in order], np.asarray(toxic, float)[order]
+        place = np.empty(n, np.int32)
         place[order] = np.arange(n)
-        self.ids = [examples[i][0] for i in order]
-        self.toxic = np.array([examples[i][1] for i in order], float)
-        self.blocks = n // BLOCK + 1
-
         held = place[example]
-        order = np.lexsort((held, term))
-        self.held, self.weight = held[order].astype(np.int32), weight[order].astype(np.float32)
+
+        self.common = held_by > COMMON * n
+        self.common_rank = np.cumsum(self.common, dtype=np.int32) - 1
+        apart = np.flatnonzero(self.common[term])
+        apart = apart[np.argsort(held[apart], kind="stable")]
+        self.common_term, self.common_weight = self.common_rank[term[apart]], weight[apart]
+        self.common_start = np.searchsorted(held[apart], np.arange(n + 1))
+        self.common_norm = np.sqrt(np.bincount(held[apart], self.common_weight**2, n))
+
+        self.blocks = n // BLOCK + 1
+        self.block_norm = np.zeros(self.blocks)
+        np.maximum.at(self.block_norm, np.arange(n) // BLOCK, self.common_norm)
+        rare = np.flatnonzero(~self.common[term])
+        rare = rare[np.argsort(term[rare] * np.int64(n) + held[rare])]
+        self.held, self.weight, term = held[rare], weight[rare], term[rare]
         # One entry per term and block in which it occurs: where it starts, and its largest weight.
-        entry = term[order] * self.blocks + self.held // BLOCK
+        entry = term * np.int64(self.blocks) + self.held // BLOCK
         first = np.flatnonzero(np.diff(entry, prepend=-1))
         self.entry_start = np.append(first, len(entry)).astype(np.int32)
         self.entry_block = (entry[first] % self.blocks).astype(np.int32)
         self.entry_most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
-        self.term_start = np.searchsorted(entry[first], np.arange(len(self.keys) + 1) * self.blocks).astype(np.int32)
+        self.term_start = np.searchsorted(term[first], np.arange(len(self.keys) + 1)).astype(np.int32)
 
     def vector(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Known terms and their weights, as a vector of length 1."""
-        terms = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
-        known = self.keys[terms] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        if not len(self.keys):
+            return np.empty(0, int), np.empty(0)
+        terms = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = self.keys[terms] == keys
         terms = terms[known]
         weights = (1 + np.log(counts[known])) * self.idf[terms]
         return terms, weights / (np.linalg.norm(weights) or 1)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, without: object = None) -> list[tuple[float, int]]:
-        """``(similarity, example)`` of the nearest examples but the one with id ``without``."""
+        """``(similarity, example)`` of the nearest examples but the one with id ``without``.
+
+        The common terms of two texts add at most the product of their lengths in these terms."""
+        common = self.common[terms]
+        usual = np.zeros(self.common_rank[-1] + 1 if common.any() else 0, np.float32)
+        usual[self.common_rank[terms[common]]] = weights[common]
+        length, terms, weights = np.linalg.norm(weights[common]), terms[~common], weights[~common]
+        least = LEAST_COSINE - ROUNDING
         entries, owner = _runs(self.term_start[terms], self.term_start[terms + 1])
-        block, weights = self.entry_block[entries], weights[owner]
-        bounds = np.bincount(block, weights * self.entry_most[entries], self.blocks)
-        first = np.zeros(self.blocks, bool)
-        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        found: list[tuple[float, int]] = []
-        for chosen in (first, ~first):
-            if len(found) == NEIGHBOURS:
-                chosen = chosen & (bounds >= found[-1][0] - 1e-6)
-            read = chosen[block]
-            at, of = _runs(self.entry_start[entries[read]], self.entry_start[entries[read] + 1])
-            scores = np.bincount(self.held[at], weights[read][of] * self.weight[at], len(self.ids))
-            likely = np.flatnonzero(scores)
-            if len(likely) > NEIGHBOURS + 1:
-                likely = likely[scores[likely] >= np.partition(scores[likely], -NEIGHBOURS - 1)[-NEIGHBOURS - 1]]
-            found += [(float(scores[n]), int(n)) for n in likely if without is None or self.ids[n] != without]
-            found = sorted(found, key=lambda f: (-f[0], f[1]))[:NEIGHBOURS]
-        return found
+        block = self.entry_block[entries]
+        bounds = np.bincount(block, weights[owner] * self.entry_most[entries], self.blocks) + length * self.block_norm
+        read = (bounds >= least)[block]
+        entries, owner = entries[read], owner[read]
+        at, of = _runs(self.entry_start[entries], self.entry_start[entries + 1])
+        scores = np.bincount(self.held[at], weights[owner][of] * self.weight[at], len(self.ids))
+        likely = np.flatnonzero(scores + length * self.common_norm >= least)
+        scores = scores[likely]
+        if len(usual):
+            at, of = _runs(self.common_start[likely], self.common_start[likely + 1])
+            scores = scores + np.bincount(of, usual[self.common_term[at]] * self.common_weight[at], len(likely))
+        near = np.flatnonzero(scores >= LEAST_COSINE)
+        near = near[np.lexsort((likely[near], -scores[near]))]
+        found = ((float(scores[i]), int(likely[i])) for i in near)
+        return list(islice((f for f in found if without is None or self.ids[f[1]] != without), NEIGHBOURS))
 
     def vote(self, found: list[tuple[float, int]]) -> float:
         """Share of the toxic neighbours, weighted by similarity, 0 to 1."""
@@ -214,6 +243,13 @@ class ToxicityModel:
     curve: tuple[float, float]
 
 
+def _index(marked: dict[str, int], rows: pa.Table) -> ExampleIndex:
+    joined = lambda name, kind: np.frombuffer(b"".join(v.as_buffer() for v in rows.column(name) if v.is_valid), kind)
+    keys, counts = joined("keys", np.uint64), joined("counts", np.int32)
+    sizes = np.array([len(v.as_buffer()) // 8 for v in rows.column("keys")], int)
+    return ExampleIndex(marked, rows.column("id").to_pylist(), rows.column("toxic").to_numpy(), sizes, keys, counts)
+
+
 def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Index the labelled rows of ``documents`` and calibrate their votes."""
     context = documents.sparkSession.sparkContext
@@ -221,7 +257,7 @@ def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
     held = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     clean, toxic = held.get(0, 0), held.get(1, 0)
     if not toxic:
-        return ToxicityModel(context.broadcast(ExampleIndex({}, [])), (0.0, -np.inf))
+        return ToxicityModel(context.broadcast(ExampleIndex({}, [], *(np.empty(0, kind) for kind in (int, int, np.uint64, np.int32)))), (0.0, -np.inf))
     a, b = F.col("toxic").cast("double"), F.col("clean").cast("double")
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
     rate = (a + b) / (clean + toxic)
@@ -242,9 +278,7 @@ def fit(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: s
 
     id_type = examples.schema["id"].dataType.simpleString()
     vectors = examples.mapInArrow(packed, f"id {id_type}, toxic int, keys binary, counts binary").checkpoint()
-    rows = vectors.orderBy("id").toArrow().to_pylist()
-    unpacked = [(r["id"], r["toxic"], np.frombuffer(r["keys"], np.uint64), np.frombuffer(r["counts"], np.int32)) for r in rows]
-    index = context.broadcast(ExampleIndex(marked, [r for r in unpacked if len(r[2])]))
+    index = context.broadcast(_index(marked, vectors.orderBy("id").toArrow()))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
