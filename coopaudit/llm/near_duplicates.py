@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -95,10 +95,11 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _grow(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Branch the large nodes of ``(node, set_key, n_shingles, sketch)``.
+def _grow(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Branch the large nodes of ``(tree, node, set_key)``.
 
-    Returns the small nodes, and those that stay large with the number ``held``."""
+    Returns the small nodes, and those that stay large with the number ``held``. Sketches only
+    travel with the members of nodes that branch."""
     leaves, depth = None, 0
     while True:
         counts = members.groupBy("node").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
@@ -114,8 +115,8 @@ def _grow(members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         position = F.pmod(F.xxhash64("node", "branch"), F.lit(SKETCH)).cast("int")
         token = F.substring("sketch", position + 1, F.lit(1))
         members = (
-            large.drop("held").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
-            .withColumn("node", F.xxhash64("node", "branch", token)).drop("branch")
+            large.drop("held").join(sets.select("set_key", "sketch"), "set_key").withColumn("branch", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumn("node", F.xxhash64("node", "branch", token)).drop("branch", "sketch")
         )
         depth += 1
 
@@ -208,23 +209,28 @@ def _labels(node: pa.Table) -> np.ndarray:
     return np.unique(np.array(node.column("label").to_pylist(), object), return_inverse=True)[1]
 
 
-def _doubtful(leaves: DataFrame) -> DataFrame:
-    """The members of each node that may link to another group there."""
+def _with_sketches(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each node's members in consecutive rows, with what their comparison needs."""
+    return members.join(sets.select("set_key", "n_shingles", "sketch"), "set_key").repartition("node").sortWithinPartitions("node")
+
+
+def _doubtful(labelled: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of each ``(node, set_key, label)`` that may link to another group there."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in _nodes(batches):
             groups = _labels(node)
-            if groups.max() == 0:
-                continue
             chosen: set[int] = set()
             for at, near in _pairs_between(_sketches(node), node.column("n_shingles").to_numpy(), groups, SIMILARITY - SLACK):
                 chosen.update([at, *near.tolist()])
             if chosen:
                 yield from node.take(sorted(chosen)).combine_chunks().to_batches()
 
-    columns = leaves.select("node", "set_key", "n_shingles", "sketch", "label")
-    schema = "node long, set_key binary, n_shingles long, sketch binary, label binary"
-    return columns.repartition("node").sortWithinPartitions("node").mapInArrow(pick, schema)
+    # Nodes of a single group have nothing to compare. No node holds more than two parts here.
+    group, node = F.xxhash64("label"), Window.partitionBy("node")
+    mixed = labelled.withColumn("mixed", F.min(group).over(node) < F.max(group).over(node)).where("mixed")
+    columns = _with_sketches(mixed, sets).select("node", "set_key", "n_shingles", "sketch", "label")
+    return columns.mapInArrow(pick, "node long, set_key binary, n_shingles long, sketch binary, label binary")
 
 
 def _links_between(members: DataFrame) -> DataFrame:
@@ -254,7 +260,7 @@ def _links_between(members: DataFrame) -> DataFrame:
     return members.repartition("node").sortWithinPartitions("node").mapInArrow(confirm, "a binary, b binary").distinct().checkpoint()
 
 
-def _spanning_candidates(leaves: DataFrame) -> DataFrame:
+def _spanning_candidates(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that hold the members of each node together, as ``(a, b)`` set keys."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,8 +271,8 @@ def _spanning_candidates(leaves: DataFrame) -> DataFrame:
                 sides = zip(*(sorted((keys[i], keys[j])) for i, j in pairs))
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in sides], ["a", "b"])
 
-    ordered = leaves.select("node", "set_key", "n_shingles", "sketch").repartition("node").sortWithinPartitions("node")
-    return ordered.mapInArrow(compare, "a binary, b binary").where("a <> b").distinct()
+    columns = _with_sketches(leaves, sets).select("node", "set_key", "n_shingles", "sketch")
+    return columns.mapInArrow(compare, "a binary, b binary").where("a <> b").distinct()
 
 
 def _texts(keys: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
@@ -303,7 +309,6 @@ def _confirm(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-
 def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc_id, row_key, n_shingles, component_id, kept, group_key)`` for every row.
 
@@ -319,20 +324,17 @@ def group_near_duplicates(df: DataFrame, doc_id: str = "doc_id", text: str = "te
         F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("roots").alias("roots"), F.first("sketch").alias("sketch")
     ).checkpoint()
 
-    # Find the shared nodes on thin rows before the sketches travel.
-    chosen = sets.select("set_key", F.posexplode("roots").alias("tree", "token")).select("tree", F.xxhash64("tree", "token").alias("node"), "set_key")
-    met = chosen.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("node")
-    members = chosen.join(met, "node").join(sets.select("set_key", "n_shingles", "sketch"), "set_key")
-    leaves, large = _grow(members)
+    members = sets.select("set_key", F.posexplode("roots").alias("tree", "token")).select("tree", F.xxhash64("tree", "token").alias("node"), "set_key")
+    leaves, large = _grow(members, sets)
 
     spanned = leaves if large is None else leaves.unionByName(_overlapping_parts(large))
-    first = _confirm(_spanning_candidates(spanned.where(F.col("tree") < FIRST_TREES)), sets, rows)
+    first = _confirm(_spanning_candidates(spanned.where(F.col("tree") < FIRST_TREES), sets), sets, rows)
     labels = connected_components(first, "a", "b").select(F.col("node").alias("set_key"), F.col("component").alias("label")).checkpoint()
     with_label = lambda nodes: nodes.join(labels, "set_key", "left").withColumn("label", F.coalesce("label", "set_key"))
-    labelled = with_label(leaves)
+    labelled = with_label(leaves).select("node", "set_key", "label")
     if large is not None:
-        labelled = labelled.unionByName(_paired_parts(with_label(large)))
-    doubtful = _doubtful(labelled).checkpoint()
+        labelled = labelled.unionByName(_paired_parts(with_label(large)).select("node", "set_key", "label"))
+    doubtful = _doubtful(labelled, sets).checkpoint()
     more = _links_between(doubtful.join(_texts(doubtful.select("set_key"), sets, rows), "set_key"))
     label_of = lambda name: labels.select(F.col("set_key").alias(name), F.col("label").alias(f"{name}_label"))
     joined = more.join(label_of("a"), "a", "left").join(label_of("b"), "b", "left").select(
