@@ -9,8 +9,8 @@ tokens: the root branches by one token, and a node that still holds more than ``
 documents branches again by further ones. All documents of a small node are compared by their
 sketches (eight bits of the token at each of ``SKETCH`` minwise positions), and pairs near or above
 the threshold are confirmed on the full sets. A pair at the threshold misses one tree with a
-chance of 1/4 and all ``TREES`` with two in a hundred thousand; branching loses part of
-that again for large nodes only.
+chance of 1/4 and all ``TREES`` with two in a hundred thousand, and its sketches, which all trees
+share, turn it away about as seldom. Branching loses a few more pairs, in large nodes only.
 
 Equal sets are merged first. The first trees only confirm the best links that hold a node's
 documents together. All trees are then searched for documents that may link to another group,
@@ -47,8 +47,9 @@ SKETCH = 256
 LEAF = 2000
 DEPTH = 6
 SHARED = 16
-#: Sketches estimate the similarity with a deviation of 0.027 at the threshold.
-SLACK = 0.085
+#: Sketches estimate the similarity with a deviation of 0.027 at the threshold, so about one pair
+#: in a hundred thousand falls below by more than this.
+SLACK = 0.12
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(1 << 40, 1 << 63, TREES + SKETCH, np.uint64) | np.uint64(1)
