@@ -50,6 +50,8 @@ SHARED = 16
 #: Sketches estimate the similarity with a deviation of 0.027 at the threshold, so about one pair
 #: in a hundred thousand falls below by more than this.
 SLACK = 0.12
+#: Most sets whose keys, of about 60 bytes each, are sent to every executor.
+BROADCAST_SETS = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(1 << 40, 1 << 63, TREES + SKETCH, np.uint64) | np.uint64(1)
@@ -277,8 +279,13 @@ def _spanning_candidates(leaves: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _texts(keys: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
-    """``(set_key, text)`` for the sets named in ``keys``."""
-    return rows.join(keys.distinct().join(sets.select("set_key", "row_key"), "set_key"), "row_key").select("set_key", "text")
+    """``(set_key, text)`` for the sets named in ``keys``.
+
+    Few keys are sent to the texts; with more, both are shuffled."""
+    wanted = keys.distinct().join(sets.select("set_key", "row_key"), "set_key").checkpoint()
+    if wanted.count() <= BROADCAST_SETS:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, "row_key").select("set_key", "text")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
@@ -302,6 +309,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, rows: DataFrame) -> DataFrame:
             out.append(100 * common >= round(100 * SIMILARITY) * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
+    pairs = pairs.checkpoint()
     texts = _texts(pairs.select(F.explode(F.array("a", "b")).alias("set_key")), sets, rows)
     side = lambda name: texts.select(F.col("set_key").alias(name), F.col("text").alias(f"{name}_text"))
     return (
