@@ -22,29 +22,40 @@ def account_month_balances(t: Tables, year: int = 2024) -> DataFrame:
     of ``year``.
 
     Only the last movement of a day counts, so even the busiest account is down to a row a day
-    before its days are put in order. Each balance then holds until the next day with one."""
-    columns = ["movement_id", "account_id", "movement_date", "recorded_at", "movement_type", "amount", "opening_balance", "closing_balance"]
+    before its days are put in order. A month is reported by the day whose balance still held at
+    its end: the days in order are all that a task keeps, never the months of all its accounts."""
     change = F.when(F.col("movement_type") == "C", F.col("amount")).otherwise(-F.col("amount"))
     balance = F.coalesce("closing_balance", F.col("opening_balance") + change).cast("decimal(18,2)")
     order = F.struct("recorded_at", "movement_id")
-    first_day, next_year = as_date(dt.date(year, 1, 1)), as_date(dt.date(year + 1, 1, 1))
-    days = movements_once(t, cols=columns).groupBy("account_id", "movement_date").agg(
+    # A repeated copy changes neither the first nor the last movement of a day.
+    days = t.movements.groupBy("account_id", F.col("movement_date").alias("day")).agg(
         F.max_by(balance, order).alias("balance"), F.min_by("opening_balance", order).alias("opening")
     )
-    by_day = Window.partitionBy("account_id").orderBy("movement_date")
-    spans = days.withColumns({"until": F.lead("movement_date").over(by_day), "is_first": F.lag("movement_date").over(by_day).isNull()})
+    days = days.withColumn("of_month", month_start(F.col("day")))
+    # Both windows use one sort: by account, month and day.
+    by_day = Window.partitionBy("account_id").orderBy("of_month", "day")
+    so_far = Window.partitionBy("account_id", "of_month").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumns({"until": F.lead("day").over(by_day), "last_month": F.lag("of_month").over(by_day), "before": F.lag("balance").over(by_day)})
     # Before its first movement, an account held what that movement found.
-    spans = spans.select("account_id", F.col("movement_date").alias("since"), "until", "balance").unionByName(
-        spans.where("is_first").select("account_id", F.lit(None).cast("date").alias("since"), F.col("movement_date").alias("until"), F.col("opening").alias("balance"))
-    )
-    spans = spans.withColumns({"since": F.greatest("since", first_day), "until": F.least("until", next_year)}).where("since < until")
-    months = F.sequence(month_start(F.col("since")), month_start(F.date_sub("until", 1)), F.expr("INTERVAL 1 MONTH"))
-    held = spans.withColumn("month", F.explode(months))
-    held = held.withColumn("days", F.datediff(F.least("until", F.add_months("month", 1)), F.greatest("since", "month")))
-    rows = held.groupBy("account_id", "month").agg(
-        F.max_by("balance", "since").alias("closing_balance"),
-        (F.sum(F.col("balance") * F.col("days")).cast("double") / F.sum("days")).alias("average_balance"),
-        F.min("balance").alias("lowest_balance"),
+    is_first, before = F.col("last_month").isNull(), F.coalesce("before", "opening")
+    unmoved = F.when(is_first | (F.col("last_month") < F.col("of_month")), F.datediff("day", "of_month")).otherwise(0)
+    held = F.datediff(F.least("until", F.add_months("of_month", 1)), "day")
+    days = days.withColumns({
+        "total": F.sum(F.col("balance") * held + before * unmoved).over(so_far),
+        "lowest": F.min(F.least("balance", F.when(unmoved > 0, before))).over(so_far),
+    })
+    first_month, last_month = as_date(dt.date(year, 1, 1)), as_date(dt.date(year, 12, 1))
+    days = days.withColumns({
+        "from": F.when(is_first, first_month).otherwise(F.greatest("of_month", first_month)),
+        "to": F.least(F.add_months(month_start(F.col("until")), -1), last_month),
+    }).where(F.col("from") <= F.col("to"))
+    ended = days.withColumn("month", F.explode(F.sequence("from", "to", F.expr("INTERVAL 1 MONTH"))))
+    closing = F.when(F.col("month") < F.col("of_month"), F.col("opening")).otherwise(F.col("balance"))
+    moved, length = F.col("month") == F.col("of_month"), F.dayofmonth(F.last_day("month"))
+    rows = ended.select(
+        "account_id", "month", closing.alias("closing_balance"),
+        (F.when(moved, F.col("total")).otherwise(closing * length).cast("double") / length).alias("average_balance"),
+        F.when(moved, F.col("lowest")).otherwise(closing).alias("lowest_balance"),
     )
     return conform(rows, ACCOUNT_MONTH_BALANCES)
 

@@ -1,9 +1,10 @@
-"""First digits against plain Python, and the laws of deductions and survival.
+"""Month balances and first digits against plain Python, and the laws of deductions and survival.
 
 All branches and amounts of the small tables are made up for the tests."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 
@@ -48,6 +49,31 @@ def test_invented_amounts_are_flagged_and_honest_ones_are_not(spark):
     assert balance_reports.first_digit_review(catalog(spark)).collect() == []
 
 
+def test_month_balances_hold_each_day_and_sort_only_the_days(spark):
+    draw, rows, held = random.Random(5), [], {}
+    for account, days in {1: ["2023-11-30", "2024-02-29"], 2: ["2025-01-03", "2025-01-09"], 3: ["2024-03-01", "2024-03-31", "2024-06-15", "2025-02-01"],
+                          4: ["2024-12-31"], 5: ["2024-01-01", "2024-01-02"], 6: ["2023-05-05"]}.items():
+        balance = held[account, dt.date.min] = D(draw.randint(100, 900))
+        for n, on in enumerate(days):
+            for hour in (9, 8):  # the later movement of a day comes first in the table
+                opening, closing = (balance, D(draw.randint(1, 99))) if hour == 8 else (D(5000), D(draw.randint(100, 900)))
+                rows.append({"movement_id": account * 100 + 2 * n + hour % 2, "account_id": account, "movement_date": day(on), "recorded_at": ts(f"{on}T0{hour}:00:00"),
+                             "movement_type": "D", "amount": opening - closing, "opening_balance": opening, "closing_balance": None if n else closing})
+                held.update({(account, day(on)): closing} if hour == 9 else {})
+            balance = held[account, day(on)]
+    report = balance_reports.account_month_balances(catalog(spark, movements=rows + rows[:3]))
+    found = {(r.account_id, r.month.month): (r.closing_balance, r.average_balance, r.lowest_balance) for r in report.collect()}
+    assert len(found) == report.count() == 6 * 12
+    for (account, month), values in found.items():
+        first = dt.date(2024, month, 1)
+        dates = [d for n in range(31) if (d := first + dt.timedelta(n)).month == month]
+        own = [held[max(k for k in held if k[0] == account and k[1] <= d)] for d in dates]
+        assert values == (own[-1], pytest.approx(float(sum(own)) / len(own)), min(own)), (account, month)
+    # Months are never gathered in memory: nothing is aggregated once the days are in order.
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan.split("Window")[0] and plan.count("Window [") <= 2
+
+
 def test_savings_pay_the_longest_overdue_loan_first(spark):
     loan = lambda n: {"loan_id": n, "loan_number": n, "member_id": 1 + n // 10, "product_id": 61, "status": "0"}
     due = lambda n, late, amount: {"loan_id": n, "position_date": day("2024-12-31"), "days_overdue": late, "amount_to_current": D(amount), "recorded_at": ts("2025-01-01T00:00:00")}
